@@ -52,3 +52,13 @@ def count_by_key(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataFram
 def sum_by_key(df: DataFrame, keys: Sequence[str], value: str | Column, out: str) -> DataFrame:
     v = F.col(value) if isinstance(value, str) else value
     return df.groupBy(*keys).agg(F.sum(v).alias(out))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a large input;
+    beyond the bound the frame is returned unmarked and Spark picks a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
