@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI casts are avoided with try_* functions, times are
 # wall-clock (NTZ) or converted explicitly, so UTC keeps DATE/TIMESTAMP rendering stable.
+# GB2312 needs the legacy charset list, and malformed bytes decode to U+FFFD instead of
+# failing the task.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -47,7 +50,7 @@ def build_session(master: str | None = None, app: str = "tickweb",
 def apply_job_settings(spark: SparkSession) -> None:
     """Session settings the jobs need that are safe to set on an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.legacy.javaCharsets",
-                "spark.sql.sources.partitionOverwriteMode"):
+                "spark.sql.legacy.codingErrorAction", "spark.sql.sources.partitionOverwriteMode"):
         try:
             spark.conf.set(key, DEFAULT_CONF[key])
         except Exception:  # static or locked settings on shared sessions are left alone
