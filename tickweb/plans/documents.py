@@ -83,3 +83,22 @@ def register_length0(spark: SparkSession) -> None:
 def line_length_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     register_length0(spark)
     return lines_of(spark, data_dir).selectExpr("doc_id", "line_no", f"{LENGTH_FUNCTION}(line) AS n")
+
+
+# --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
+
+_LINES_DUCKDB = r"""
+WITH d AS (SELECT doc_id, regexp_replace(text, '(\r\n|\r|\n)$', '') AS body FROM documents
+           WHERE text IS NOT NULL AND text <> ''),
+l AS (SELECT doc_id, unnest(regexp_split_to_array(body, '\r\n|\r|\n')) AS line FROM d)
+"""
+
+LINE_FREQUENCY_DUCKDB_SQL = _LINES_DUCKDB + "SELECT line, count(*)::BIGINT AS n FROM l GROUP BY line"
+
+TEXT_CHAR_TOTAL_DUCKDB_SQL = _LINES_DUCKDB + "SELECT coalesce(sum(length(line)), 0)::BIGINT AS n_chars FROM l"
+
+WORD_COUNT_DUCKDB_SQL = _LINES_DUCKDB + """
+, w AS (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                           ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
+SELECT word, count(*)::BIGINT AS n FROM w GROUP BY word
+"""

@@ -95,3 +95,27 @@ def daily_uv_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -
     views = identified(validate_views(page_view_lines(spark, data_dir)))
     return (views.groupBy("day")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", lg_config_k)).alias("uv_estimate")))
+
+
+# --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
+
+_VIEWS_DUCKDB = """
+WITH l AS (SELECT DISTINCT line_id, value FROM page_view_lines),
+f AS (SELECT line_id, CASE WHEN value = '' THEN [''] WHEN rtrim(value, chr(9)) = '' THEN []::VARCHAR[]
+                          ELSE string_split(rtrim(value, chr(9)), chr(9)) END AS fields FROM l),
+v AS (SELECT line_id, fields[1] AS view_time, split_part(fields[1], ' ', 1) AS day, fields[5] AS visitor_id
+      FROM f WHERE len(fields) = 7)
+"""
+
+DAILY_PV_DUCKDB_SQL = _VIEWS_DUCKDB + "SELECT day, count(*)::BIGINT AS pv FROM v GROUP BY day"
+
+DAILY_UV_DUCKDB_SQL = _VIEWS_DUCKDB + """
+SELECT day, count(DISTINCT visitor_id)::BIGINT AS uv, count(*)::BIGINT AS identified_views
+FROM v WHERE trim(visitor_id) <> '' GROUP BY day
+"""
+
+PV_UV_REPORT_DUCKDB_SQL = _VIEWS_DUCKDB + """
+SELECT day, count(*)::BIGINT AS pv,
+       nullif(count(DISTINCT CASE WHEN trim(visitor_id) <> '' THEN visitor_id END), 0)::BIGINT AS uv
+FROM v GROUP BY day
+"""

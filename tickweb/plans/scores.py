@@ -117,3 +117,22 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_total_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = score_sheet_clean(spark, data_dir)
     return rows.groupBy("class_name").agg(F.sum("total").cast("bigint").alias("total_sum"))
+
+
+# --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
+
+_CLEAN_ROWS_DUCKDB = """
+WITH b AS (SELECT sheet_id, line_no, class_name,
+                  CASE WHEN starts_with(value, ' ') THEN replace(value, ' ', '') ELSE value END AS line
+           FROM score_lines WHERE NOT starts_with(value, '考号')),
+f AS (SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f FROM b),
+r AS (SELECT sheet_id, line_no, class_name, f[2] AS name,
+             CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END AS total
+      FROM f WHERE len(f) IN (7, 8))
+"""
+
+CLASS_SIZES_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + "SELECT class_name, count(*)::BIGINT AS n FROM r GROUP BY class_name"
+
+CLASS_TOTAL_SUMS_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + (
+    "SELECT class_name, sum(total)::BIGINT AS total_sum FROM r GROUP BY class_name")

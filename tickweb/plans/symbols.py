@@ -163,3 +163,19 @@ def mark_fetched(symbols: DataFrame, replies: DataFrame) -> DataFrame:
 def registry_mark_fetched(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = read_table(spark, data_dir, "history_replies", ["code", "body"])
     return mark_fetched(registry(spark, data_dir), replies)
+
+
+# --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
+
+SYMBOLS_PENDING_DUCKDB_SQL = """
+WITH p AS (SELECT code FROM symbol_registry GROUP BY code
+           HAVING bool_or(fetched = 0) AND NOT coalesce(bool_or(fetched = 1), false))
+SELECT DISTINCT code, name, exchange FROM symbol_registry WHERE fetched = 0 AND code IN (SELECT code FROM p)
+"""
+
+REGISTRY_MARK_FETCHED_DUCKDB_SQL = """
+SELECT r.code, r.name, r.flag,
+       CASE WHEN r.code IN (SELECT code FROM history_replies WHERE body <> '') THEN 1 ELSE r.fetched END AS fetched,
+       r.exchange
+FROM symbol_registry r
+"""

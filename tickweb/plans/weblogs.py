@@ -234,14 +234,16 @@ def wide_cells(requests: DataFrame) -> DataFrame:
     stacked = requests.select(
         F.concat_ws("-", "time_key", F.col("line_id").cast("string")).alias("row_key"),
         "ts", "line_id",
-        F.inline(F.array(
-            F.struct(F.lit("client").alias("family"), F.lit("IpAddr").alias("qualifier"), F.col("ip").alias("value")),
-            F.struct(F.lit("client"), F.lit("Method"), F.col("method")),
-            F.struct(F.lit("client"), F.lit("Page"), F.col("page")),
-            F.struct(F.lit("client"), F.lit("Prot"), F.col("protocol")),
-            F.struct(F.lit("server"), F.lit("respCode"), F.col("status").cast("string")),
-            F.struct(F.lit("server"), F.lit("ThreadCode"), F.col("bytes").cast("string")),
-        )),
+        F.inline(F.array(*[
+            F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), value.alias("value"))
+            for family, qualifier, value in [
+                ("client", "IpAddr", F.col("ip")),
+                ("client", "Method", F.col("method")),
+                ("client", "Page", F.col("page")),
+                ("client", "Prot", F.col("protocol")),
+                ("server", "respCode", F.col("status").cast("string")),
+                ("server", "ThreadCode", F.col("bytes").cast("string")),
+            ]])),
     ).where(F.col("value").isNotNull())
     return (stacked.groupBy("row_key", "family", "qualifier")
             .agg(F.max_by("value", F.struct("ts", "line_id")).alias("value")))
@@ -249,3 +251,130 @@ def wide_cells(requests: DataFrame) -> DataFrame:
 
 def access_log_wide_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_cells(parse_requests(access_lines(spark, data_dir)))
+
+
+# --- loading the request table ------------------------------------------------------------
+
+TABLE_COLUMNS = [c for c in schemas.ACCESS_LOG_COLUMNS if c != "load_day"] + ["load_day"]
+TABLE_DDL = """
+CREATE TABLE IF NOT EXISTS {name} (
+  line_id BIGINT, ip STRING, ident STRING, auth_user STRING, ts TIMESTAMP_NTZ, time_raw STRING,
+  time_key STRING, method STRING, page STRING, protocol STRING, status INT, bytes BIGINT,
+  load_day STRING)
+USING parquet PARTITIONED BY (load_day) LOCATION '{path}'
+"""
+
+
+def create_request_table(spark: SparkSession, name: str, path: str) -> None:
+    """The request table, partitioned by the landing day, at ``path`` (created if missing)."""
+    spark.sql(TABLE_DDL.format(name=name, path=path))
+
+
+def write_rejects(rejects: DataFrame, quarantine_dir: str) -> None:
+    """Rejected raw lines as text under a run-stamped folder."""
+    from tickweb.session import run_stamp
+    from tickweb.sources.sinks import write_text_lines
+
+    write_text_lines(rejects, "line", f"{quarantine_dir.rstrip('/')}/run={run_stamp()}")
+
+
+def load_access_log(spark: SparkSession, lines: DataFrame, table: str, table_path: str,
+                    quarantine_dir: str, overwrite: bool = False) -> dict:
+    """Load raw lines into a new request table partitioned by load_day.
+
+    Rejected lines are written to a run-stamped quarantine folder. Creating a table that
+    already exists fails unless ``overwrite``. The parsed and rejected counts are observed
+    on the writes themselves, so counting costs no extra pass.
+    """
+    from pyspark.sql import Observation
+
+    from tickweb.sources.sinks import save_table
+
+    rej_obs, ok_obs = Observation("rejected"), Observation("parsed")
+    rejects = one_per_line(reject_lines(lines)).observe(rej_obs, F.count(F.lit(1)).alias("n"))
+    write_rejects(rejects, quarantine_dir)
+    requests = one_per_line(parse_requests(lines)).observe(ok_obs, F.count(F.lit(1)).alias("n"))
+    save_table(requests.select(*TABLE_COLUMNS), table, path=table_path, partition_by=["load_day"],
+               overwrite=overwrite)
+    return {"parsed": ok_obs.get["n"], "rejected": rej_obs.get["n"]}
+
+
+def reload_day(spark: SparkSession, lines: DataFrame, table: str, day: str, quarantine_dir: str) -> None:
+    """Replace partition ``day`` of the request table with that day's landed lines.
+
+    Only the lines whose load_day is ``day`` are read (the filter reaches the scan), and a
+    dynamic-partition overwrite replaces that partition alone; a late line stays in the day
+    it was landed. Running it twice leaves the same table.
+    """
+    day_lines = lines.where(F.col("load_day") == day)
+    write_rejects(one_per_line(reject_lines(day_lines)), f"{quarantine_dir.rstrip('/')}/load_day={day}")
+    requests = one_per_line(parse_requests(day_lines)).select(*TABLE_COLUMNS)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    requests.write.insertInto(table, overwrite=True)
+
+
+RELOAD_DAY = "20240115"
+
+
+def access_log_daily_reload(spark: SparkSession, data_dir: str, day: str = RELOAD_DAY) -> DataFrame:
+    """Reload one landing day into a fresh request table and return that partition."""
+    from tickweb.session import scratch_path
+
+    base = scratch_path(spark, "request_table")
+    name = "requests_" + base.rsplit("/", 1)[-1].replace("-", "_")
+    create_request_table(spark, name, f"{base}/table")
+    reload_day(spark, access_lines(spark, data_dir), name, day, f"{base}/quarantine")
+    return spark.table(name).where(F.col("load_day") == day).select(*schemas.ACCESS_LOG_COLUMNS)
+
+
+# --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
+
+# Valid requests and rejects of access_lines, in DuckDB's dialect (RE2 full matches).
+_ACCESS_CLASSIFIED_DUCKDB = r"""
+WITH l AS (SELECT DISTINCT line_id, load_day, value FROM access_lines),
+m AS (SELECT *, coalesce(regexp_full_match(value,
+        '([^ ]+) ([^ ]+) ([^ ]+) \[([^\]]*)\] "([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-)( "[^"]*" "[^"]*")?'), false) AS shaped
+      FROM l),
+t AS (SELECT *, CASE WHEN shaped THEN regexp_extract(value, '^[^ ]+ [^ ]+ [^ ]+ \[([^\]]*)\]', 1) END AS time_raw FROM m),
+p AS (SELECT *, CASE WHEN regexp_full_match(time_raw, '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')
+        THEN try_strptime(substr(time_raw, 1, 3) || upper(substr(time_raw, 4, 1)) || lower(substr(time_raw, 5, 2))
+                          || substr(time_raw, 7, 14), '%d/%b/%Y:%H:%M:%S') END AS ts FROM t),
+c AS (SELECT line_id, load_day, value,
+        CASE WHEN NOT shaped THEN 'format' WHEN ts IS NULL THEN 'time' END AS reason,
+        split_part(value, ' ', 1) AS ip, ts,
+        regexp_extract(value, '" ([0-9]{3}) ([0-9]+|-)( "[^"]*" "[^"]*")?$', 1) AS status_txt,
+        regexp_extract(value, '" ([0-9]{3}) ([0-9]+|-)( "[^"]*" "[^"]*")?$', 2) AS bytes_txt
+      FROM p)
+"""
+
+DAILY_IP_HITS_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT strftime(ts, '%Y%m%d') AS day, ip, count(*)::BIGINT AS hits,
+       row_number() OVER (ORDER BY strftime(ts, '%Y%m%d'), ip COLLATE "C")::BIGINT AS position
+FROM c WHERE reason IS NULL GROUP BY 1, 2
+"""
+
+STATUS_HITS_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT CAST(status_txt AS INTEGER) AS status, count(*)::BIGINT AS hits FROM c WHERE reason IS NULL GROUP BY 1
+"""
+
+IP_BYTES_TOTAL_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT ip, count(*)::BIGINT AS requests, sum(TRY_CAST(bytes_txt AS BIGINT))::BIGINT AS total_bytes
+FROM c WHERE reason IS NULL GROUP BY ip
+"""
+
+ACCESS_TOTALS_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS n_parsed,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS n_rejected,
+       sum(TRY_CAST(bytes_txt AS BIGINT)) FILTER (WHERE reason IS NULL)::BIGINT AS total_bytes
+FROM c
+"""
+
+TOP_IPS_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT row_number() OVER (ORDER BY hits DESC, ip COLLATE "C")::INTEGER AS position, ip, hits
+FROM (SELECT ip, count(*)::BIGINT AS hits FROM c WHERE reason IS NULL GROUP BY ip)
+QUALIFY position <= 10
+"""
+
+ACCESS_LOG_REJECTS_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT line_id, load_day, value AS line, reason FROM c WHERE reason IS NOT NULL
+"""
