@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month abbreviations in calendar order; matched without regard to case.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec"]
-
 # Access-log bracket time: dd/MMM/yyyy:HH:mm:ss ZONE (ZONE such as +0800).
+LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss"
+EPOCH_NTZ = "1970-01-01 00:00:00"
 LOG_TIME = r"\A([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) [+-][0-9]{4}\z"
 
 
@@ -17,17 +15,15 @@ def log_time_to_ts(time_raw: Column) -> Column:
     """Wall-clock TIMESTAMP_NTZ of an access-log time; the zone suffix is ignored.
 
     Null when the text is not in the format or is not a real calendar date-time
-    (31/Feb, hour 24, second 60). Once the layout is checked, the parts sit at fixed
-    offsets, so they are cut with ``substring`` rather than further regex matches.
+    (31/Feb, hour 24, second 60); months match in any case. The wall-clock part is parsed
+    with an explicit ``+0000`` zone and turned into an NTZ value by adding its seconds to
+    the NTZ epoch, so neither the session time zone nor daylight-saving gaps can shift it.
     """
-    def part(pos: int, n: int) -> Column:
-        return F.substring(time_raw, pos, n).try_cast("int")
-
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.array_position(months, F.lower(F.substring(time_raw, 4, 3))).cast("int")
-    sec = part(19, 2)
-    ts = F.try_make_timestamp_ntz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2), sec)
-    return F.when(time_raw.rlike(LOG_TIME) & (sec < 60), ts)
+    wall = F.substring(time_raw, 1, 20)
+    instant = F.try_to_timestamp(F.concat(wall, F.lit(" +0000")), F.lit(LOG_TIME_PATTERN + " Z"))
+    seconds = F.unix_seconds(instant).cast("decimal(18,6)")
+    ntz = F.lit(EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.when(time_raw.rlike(LOG_TIME), ntz)
 
 
 def time_key(ts: Column) -> Column:
