@@ -256,3 +256,16 @@ def test_session_bounds_are_inclusive(spark):
     got = [(r.s, r.w) for r in df.select(session.alias("s"), wait.alias("w")).collect()]
     assert got == [("before_open", 1000), ("open", 600000), ("open", 600000), ("lunch", 5399000),
                    ("open", 600000), ("open", 600000), ("closed", -1)]
+
+
+def test_log_time_ignores_session_time_zone(spark):
+    # 02:30 on 10 March 2024 does not exist in New York; a wall-clock value must not move.
+    rows = [(1, "20240310", '192.0.2.7 - - [10/Mar/2024:02:30:00 -0500] "GET / HTTP/1.1" 200 1')]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = weblogs.parse_requests(log_df(spark, rows)).collect()[0]
+        assert r.time_key == "20240310023000"
+        assert (r.ts.hour, r.ts.minute) == (2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Access-log bracket time: dd/MMM/yyyy:HH:mm:ss ZONE (ZONE such as +0800).
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss"
+# English month abbreviations in calendar order, matched without regard to case.
+MONTHS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
 EPOCH_NTZ = "1970-01-01 00:00:00"
 LOG_TIME = r"\A([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) [+-][0-9]{4}\z"
 
@@ -26,6 +28,14 @@ def log_time_to_ts(time_raw: Column) -> Column:
     return F.when(time_raw.rlike(LOG_TIME), ntz)
 
 
-def time_key(ts: Column) -> Column:
-    """``yyyyMMddHHmmss`` text of a wall-clock time."""
-    return F.date_format(ts, "yyyyMMddHHmmss")
+def time_key(ts: Column, time_raw: Column) -> Column:
+    """``yyyyMMddHHmmss`` of a valid access-log time, cut from its text.
+
+    Built from the validated text rather than by formatting ``ts``, because formatting an
+    NTZ value goes through the session time zone.
+    """
+    at = F.instr(F.lit(MONTHS), F.upper(F.substring(time_raw, 4, 3)))
+    month = F.lpad(((at + 2) / 3).cast("int").cast("string"), 2, "0")
+    text = F.concat(F.substring(time_raw, 8, 4), month, F.substring(time_raw, 1, 2),
+                    F.substring(time_raw, 13, 2), F.substring(time_raw, 16, 2), F.substring(time_raw, 19, 2))
+    return F.when(ts.isNotNull(), text)

@@ -60,7 +60,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.substring_index(head, " ", -1).alias("auth_user"),
         ts.alias("ts"),
         time_raw.alias("time_raw"),
-        time_key(ts).alias("time_key"),
+        time_key(ts, time_raw).alias("time_key"),
         F.get(parts, 0).alias("method"),
         F.get(parts, 1).alias("page"),
         F.substring(proto_q, F.lit(1), F.length(proto_q) - 1).alias("protocol"),
