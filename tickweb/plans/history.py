@@ -27,8 +27,6 @@ from tickweb.sources.tables import read_table
 
 CALLBACK = "historySearchHandler"
 WHITE_SPACE = " \t\r\n\f\u000b"
-BAR_FIELDS = ["trade_date", "open", "close", "change", "change_pct", "low", "high",
-              "volume", "amount", "turnover_pct"]
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 

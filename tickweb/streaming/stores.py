@@ -81,7 +81,10 @@ class PartitionedStore:
             existing = current.where(F.col(self.partition_col).isin(touched)).select(*batch.columns)
             rows = existing.unionByName(batch)
         merged = keep_latest(rows, self.keys, self.priority).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Cluster by the partition column so each touched partition is written by one task
+        # (one file per partition and batch) instead of one file per task and partition.
+        (merged.repartition(self.partition_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.root))
 
     def read(self, spark: SparkSession) -> DataFrame:
