@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.helpers import canon, duckdb_rows
-from tickweb.plans import documents, pageviews, scores, symbols, weblogs
+from tickweb.plans import documents, messages, pageviews, scores, symbols, weblogs
 
 CASES = [
     (weblogs.daily_ip_hits, weblogs.DAILY_IP_HITS_DUCKDB_SQL),
@@ -26,6 +26,19 @@ CASES = [
     (documents.word_count, documents.WORD_COUNT_DUCKDB_SQL),
     (symbols.symbols_pending, symbols.SYMBOLS_PENDING_DUCKDB_SQL),
     (symbols.registry_mark_fetched, symbols.REGISTRY_MARK_FETCHED_DUCKDB_SQL),
+    (weblogs.heavy_hitter_ips, weblogs.HEAVY_HITTER_IPS_DUCKDB_SQL),
+    (weblogs.pv_uv_by_month, weblogs.PV_UV_BY_MONTH_DUCKDB_SQL),
+    (weblogs.ip_bytes_top3, weblogs.IP_BYTES_TOP3_DUCKDB_SQL),
+    (pageviews.page_view_validate, pageviews.PAGE_VIEW_VALIDATE_DUCKDB_SQL),
+    (scores.score_sheet_clean, scores.SCORE_SHEET_CLEAN_DUCKDB_SQL),
+    (scores.score_order, scores.SCORE_ORDER_DUCKDB_SQL),
+    (scores.score_secondary_sort, scores.SCORE_SECONDARY_SORT_DUCKDB_SQL),
+    (scores.subject_top_k, scores.SUBJECT_TOP_K_DUCKDB_SQL),
+    (scores.class_top3, scores.CLASS_TOP3_DUCKDB_SQL),
+    (scores.class_bottom3, scores.CLASS_BOTTOM3_DUCKDB_SQL),
+    (scores.class_members, scores.CLASS_MEMBERS_DUCKDB_SQL),
+    (documents.word_count_sorted, documents.WORD_COUNT_SORTED_DUCKDB_SQL),
+    (messages.quote_session_tag, messages.QUOTE_SESSION_TAG_DUCKDB_SQL),
 ]
 
 

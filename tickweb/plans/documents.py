@@ -102,3 +102,10 @@ WORD_COUNT_DUCKDB_SQL = _LINES_DUCKDB + """
                            ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
 SELECT word, count(*)::BIGINT AS n FROM w GROUP BY word
 """
+
+WORD_COUNT_SORTED_DUCKDB_SQL = _LINES_DUCKDB + """
+, w AS (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                           ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
+SELECT word, n, row_number() OVER (ORDER BY n DESC, word COLLATE "C")::BIGINT AS position
+FROM (SELECT word, count(*)::BIGINT AS n FROM w GROUP BY word)
+"""

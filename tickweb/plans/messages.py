@@ -168,3 +168,19 @@ def bar_messages_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the bar stream decode: one row per JSON-object message."""
     decoded = decode_bar_messages(one_per_message(bar_messages(spark, data_dir)))
     return decoded.where(F.col("is_object")).select(*BAR_TABLE_COLUMNS)
+
+
+# --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
+
+QUOTE_SESSION_TAG_DUCKDB_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM quote_messages),
+t AS (SELECT *, ((epoch_us("timestamp") + 28800000000) % 86400000000 + 86400000000) % 86400000000 AS t FROM m)
+SELECT topic, "partition", "offset",
+       CASE WHEN t BETWEEN 33300000000 AND 41400000000 OR t BETWEEN 46800000000 AND 72000000000 THEN 'open'
+            WHEN t < 33300000000 THEN 'before_open'
+            WHEN t > 41400000000 AND t < 46800000000 THEN 'lunch' ELSE 'closed' END AS session,
+       CASE WHEN t BETWEEN 33300000000 AND 41400000000 OR t BETWEEN 46800000000 AND 72000000000 THEN 600000
+            WHEN t < 33300000000 THEN (33300000000 - t) // 1000
+            WHEN t > 41400000000 AND t < 46800000000 THEN (46800000000 - t) // 1000 ELSE -1 END::BIGINT AS wait_ms
+FROM t
+"""

@@ -119,3 +119,7 @@ SELECT day, count(*)::BIGINT AS pv,
        nullif(count(DISTINCT CASE WHEN trim(visitor_id) <> '' THEN visitor_id END), 0)::BIGINT AS uv
 FROM v GROUP BY day
 """
+
+PAGE_VIEW_VALIDATE_DUCKDB_SQL = _VIEWS_DUCKDB + """
+SELECT v.line_id, view_time, day, visitor_id, fields FROM v JOIN f USING (line_id)
+"""

@@ -127,12 +127,62 @@ WITH b AS (SELECT sheet_id, line_no, class_name,
            FROM score_lines WHERE NOT starts_with(value, '考号')),
 f AS (SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
                      ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f FROM b),
-r AS (SELECT sheet_id, line_no, class_name, f[2] AS name,
-             CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END AS total
+r AS (SELECT sheet_id, line_no, class_name,
+             CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS exam_no,
+             f[2] AS name,
+             CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS chinese,
+             CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS math,
+             CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS english,
+             CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END AS total,
+             CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS INTEGER) END AS class_rank,
+             CASE WHEN len(f) = 8 THEN f[8] END AS rank_change
       FROM f WHERE len(f) IN (7, 8))
 """
 
+SCORE_SHEET_CLEAN_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SELECT sheet_id, line_no, class_name, exam_no, name, chinese, math, english, total, class_rank, rank_change FROM r
+"""
+
 CLASS_SIZES_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + "SELECT class_name, count(*)::BIGINT AS n FROM r GROUP BY class_name"
 
 CLASS_TOTAL_SUMS_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + (
     "SELECT class_name, sum(total)::BIGINT AS total_sum FROM r GROUP BY class_name")
+
+SCORE_ORDER_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SELECT row_number() OVER (ORDER BY total NULLS LAST, math NULLS LAST, exam_no NULLS LAST, sheet_id, line_no)::BIGINT
+         AS position, sheet_id, line_no, exam_no, name, total, math
+FROM r
+"""
+
+SCORE_SECONDARY_SORT_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SELECT row_number() OVER (ORDER BY math NULLS LAST, english NULLS LAST, sheet_id, line_no)::BIGINT AS position,
+       sheet_id, line_no, math, english
+FROM r
+"""
+
+SUBJECT_TOP_K_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+, u AS (SELECT sheet_id, line_no, exam_no, name, 'chinese' AS subject, chinese AS score FROM r
+        UNION ALL SELECT sheet_id, line_no, exam_no, name, 'math', math FROM r
+        UNION ALL SELECT sheet_id, line_no, exam_no, name, 'english', english FROM r)
+SELECT subject, rank::INTEGER AS rank, sheet_id, line_no, exam_no, name, score
+FROM (SELECT *, row_number() OVER (PARTITION BY subject
+                                   ORDER BY score DESC, exam_no NULLS LAST, sheet_id, line_no) AS rank
+      FROM u WHERE score IS NOT NULL)
+WHERE rank <= 5
+"""
+
+CLASS_TOP3_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SELECT class_name, rank::INTEGER AS rank, total
+FROM (SELECT class_name, total, row_number() OVER (PARTITION BY class_name ORDER BY total DESC) AS rank
+      FROM r WHERE total IS NOT NULL)
+WHERE rank <= 3
+"""
+
+CLASS_BOTTOM3_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SELECT class_name, list_sort(list(total))[1:3] AS totals FROM r WHERE total IS NOT NULL GROUP BY class_name
+"""
+
+CLASS_MEMBERS_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SELECT class_name, coalesce(list_sort(list(name COLLATE "C") FILTER (WHERE name IS NOT NULL)), []) AS members
+FROM r GROUP BY class_name
+"""

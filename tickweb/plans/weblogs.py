@@ -378,3 +378,23 @@ QUALIFY position <= 10
 ACCESS_LOG_REJECTS_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
 SELECT line_id, load_day, value AS line, reason FROM c WHERE reason IS NOT NULL
 """
+
+HEAVY_HITTER_IPS_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+, h AS (SELECT ip, count(*)::BIGINT AS hits FROM c WHERE reason IS NULL GROUP BY ip)
+SELECT ip, hits AS hits_estimate FROM h WHERE hits >= 0.01 * (SELECT sum(hits) FROM h)
+"""
+
+PV_UV_BY_MONTH_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT date_trunc('month', ts)::DATE AS period_start, last_day(date_trunc('month', ts))::DATE AS period_end,
+       count(*)::BIGINT AS pv, count(DISTINCT ip)::BIGINT AS uv
+FROM c WHERE reason IS NULL AND ts::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+GROUP BY 1, 2
+"""
+
+IP_BYTES_TOP3_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT ip, rank::INTEGER AS rank, bytes
+FROM (SELECT ip, TRY_CAST(bytes_txt AS BIGINT) AS bytes,
+             row_number() OVER (PARTITION BY ip ORDER BY TRY_CAST(bytes_txt AS BIGINT) DESC) AS rank
+      FROM c WHERE reason IS NULL AND bytes_txt <> '-')
+WHERE rank <= 3
+"""
