@@ -100,3 +100,23 @@ def test_partitioned_store_keeps_codes_as_text(spark, tmp_dir):
     back = spark.table(table).collect()
     assert [(r.code, r.exchange) for r in back] == [("000001", "sz")]
     assert os.path.isdir(os.path.join(tmp_dir, "bars", "code=000001"))
+
+
+def test_routing_and_small_aggregates(spark):
+    from tickweb.operators.relational import agg_count, agg_sum, group_collect, sort_by, union_all
+    from tickweb.plans.messages import route_partition
+
+    keys = spark.createDataFrame([("key_17",), ("key_4",), ("7",), ("x",)], "k string")
+    got = [r.partition for r in route_partition(keys, "k", 2).collect()]
+    assert got == [1, 0, 1, None]
+    assert {r.partition for r in route_partition(keys, "k", 2, partitions=1).collect()} == {0}
+    nums = spark.createDataFrame([(i,) for i in range(1, 11)], "n int")
+    assert agg_sum(nums, "n").collect()[0].total == 55 and agg_count(nums).collect()[0].n == 10
+    assert agg_sum(nums.where("n > 99"), "n").collect()[0].total is None
+    pairs = spark.createDataFrame([("A", "x"), ("C", "y"), ("A", "z"), ("D", "w"), ("C", "y")], "c string, g string")
+    assert {r.c: r.members for r in group_collect(pairs, ["c"], "g").collect()} == {
+        "A": ["x", "z"], "C": ["y", "y"], "D": ["w"]}
+    named = spark.createDataFrame([("a", 100), ("d", 23), ("c", 211), ("b", 112)], "name string, value int")
+    assert [r.value for r in sort_by(named, ["name"], ascending=False).collect()] == [23, 211, 112, 100]
+    assert [r.value for r in sort_by(named, ["value"], ascending=False).collect()] == [211, 112, 100, 23]
+    assert union_all(named, named).count() == 8

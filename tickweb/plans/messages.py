@@ -184,3 +184,15 @@ SELECT topic, "partition", "offset",
             WHEN t > 41400000000 AND t < 46800000000 THEN (46800000000 - t) // 1000 ELSE -1 END::BIGINT AS wait_ms
 FROM t
 """
+
+
+def route_partition(df: DataFrame, key: str, modulus: int, partitions: int | None = None,
+                    out: str = "partition") -> DataFrame:
+    """Add the broker partition for each row from its key.
+
+    A key ``<prefix>_<n>`` or a plain integer key goes to ``n mod modulus``; with a single
+    partition everything goes to 0. Keys without a number get null (the broker chooses).
+    """
+    number = F.regexp_extract(F.col(key).cast("string"), r"([0-9]+)\z", 1).try_cast("bigint")
+    part = F.lit(0) if partitions == 1 else F.pmod(number, F.lit(modulus))
+    return df.withColumn(out, part.cast("int"))

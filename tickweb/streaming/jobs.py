@@ -109,8 +109,8 @@ def run_partition_audit(messages: DataFrame, root: str, checkpoint: str,
     """Running per-(topic, partition) counts and offset range, complete after every batch.
 
     Distinct offsets are counted against a table of offsets already seen. A batch only
-    compares with seen offsets inside its own per-partition offset range (a broadcast of
-    one row per partition), so the check does not rescan the whole history.
+    compares with seen offsets inside its own per-partition offset ranges, pushed into the
+    scan as a filter, so the check skips most of the history.
     """
     audit = VersionedStore(f"{root}/audit")
     seen_root = f"{root}/seen"
@@ -119,17 +119,23 @@ def run_partition_audit(messages: DataFrame, root: str, checkpoint: str,
         spark = batch.sparkSession
         shared_dir(spark)
         keys = batch.select("topic", "partition", "offset").distinct()
-        ranges = keys.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        # One offset range per (topic, partition) of the batch: bounded by the number of
+        # broker partitions, so it is collected and becomes a filter the Parquet scan of the
+        # seen offsets can use to skip row groups outside the batch's ranges.
+        ranges = keys.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
         try:
             seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_root)
                     .where(F.col("batch") < batch_id).drop("batch"))
         except AnalysisException:
             seen = None
-        if seen is None:
+        if seen is None or not ranges:
             fresh = keys
         else:
-            near = seen.join(F.broadcast(ranges), ["topic", "partition"]).where(
-                F.col("offset").between(F.col("lo"), F.col("hi"))).select("topic", "partition", "offset")
+            near_any = F.lit(False)
+            for r in ranges:
+                near_any = near_any | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                                       & F.col("offset").between(r["lo"], r["hi"]))
+            near = seen.where(near_any)
             fresh = keys.join(near, ["topic", "partition", "offset"], "left_anti")
         fresh = fresh.checkpoint(eager=True)
         fresh.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
