@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.helpers import canon, duckdb_rows
-from tickweb.plans import documents, messages, pageviews, scores, symbols, weblogs
+from tickweb.plans import documents, history, messages, pageviews, scores, symbols, weblogs
 
 CASES = [
     (weblogs.daily_ip_hits, weblogs.DAILY_IP_HITS_DUCKDB_SQL),
@@ -39,6 +39,15 @@ CASES = [
     (scores.class_members, scores.CLASS_MEMBERS_DUCKDB_SQL),
     (documents.word_count_sorted, documents.WORD_COUNT_SORTED_DUCKDB_SQL),
     (messages.quote_session_tag, messages.QUOTE_SESSION_TAG_DUCKDB_SQL),
+    (history.history_jsonp_parse, history.HISTORY_JSONP_PARSE_DUCKDB_SQL),
+    (history.history_reply_quarantine, history.HISTORY_REPLY_QUARANTINE_DUCKDB_SQL),
+    (history.history_replies_to_bars, history.HISTORY_REPLIES_TO_BARS_DUCKDB_SQL),
+    (history.bars_with_exchange, history.BARS_WITH_EXCHANGE_DUCKDB_SQL),
+    (history.symbol_volume_ranking, history.SYMBOL_VOLUME_RANKING_DUCKDB_SQL),
+    (history.latest_bars_take, history.LATEST_BARS_TAKE_DUCKDB_SQL),
+    (history.registry_bar_counts, history.REGISTRY_BAR_COUNTS_DUCKDB_SQL),
+    (history.bar_price_scaled, history.BAR_PRICE_SCALED_DUCKDB_SQL),
+    (history.symbol_bar_cogroup, history.SYMBOL_BAR_COGROUP_DUCKDB_SQL),
 ]
 
 

@@ -289,3 +289,100 @@ def publish_bars_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = bars_as_messages(stored_bars(spark, data_dir))
     path = scratch_path(spark, "published_bars")
     return publish_messages(spark, messages, path, fmt="parquet")
+
+
+# --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
+
+_REPLIES_DUCKDB = r"""
+WITH t AS (SELECT reply_id, code, fetched_at, trim(body, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS b
+           FROM history_replies),
+w AS (SELECT *, CASE WHEN starts_with(b, 'historySearchHandler([') AND ends_with(b, '])') AND length(b) >= 24
+                     THEN substr(b, 23, length(b) - 24) END AS x FROM t),
+j AS (SELECT *, CASE WHEN x IS NOT NULL AND json_valid(x) AND json_type(x::JSON) = 'OBJECT' THEN x::JSON END AS doc
+      FROM w),
+p AS (SELECT reply_id, code, fetched_at, doc,
+             CASE WHEN regexp_full_match(json_extract_string(doc, '$.status'), '[+-]?[0-9]+')
+                  THEN TRY_CAST(json_extract_string(doc, '$.status') AS INTEGER) END AS status,
+             json_extract_string(doc, '$.code') AS reply_code,
+             CASE WHEN json_type(doc, '$.hq') = 'ARRAY' THEN json_array_length(doc, '$.hq')::INTEGER END AS n_bars
+      FROM j),
+c AS (SELECT *, CASE WHEN doc IS NULL THEN 'bad_json'
+                     WHEN status IS NULL OR status <> 0 THEN 'error'
+                     WHEN n_bars IS NULL OR n_bars = 0 THEN 'no_bars' ELSE 'ok' END AS outcome FROM p),
+e AS (SELECT c.reply_id, c.code, c.fetched_at, (i - 1)::INTEGER AS bar_index, json_extract(c.doc, '$.hq[' || (i - 1) || ']') AS el
+      FROM c, range(1, c.n_bars + 1) AS r(i) WHERE c.outcome = 'ok'),
+v AS (SELECT *, CASE WHEN json_type(el) = 'ARRAY' THEN json_array_length(el) ELSE 0 END AS n_values,
+             json_extract_string(el, '$[0]') AS d0 FROM e),
+q AS (SELECT *, CASE WHEN n_values < 10 THEN 'short_bar'
+                     WHEN NOT coalesce(regexp_full_match(d0, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                       AND try_strptime(d0, '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date' END AS reason
+      FROM v)
+"""
+
+
+def _num_duckdb(i: int, dtype: str = "DECIMAL(18,4)") -> str:
+    s = f"regexp_replace(json_extract_string(el, '$[{i}]'), '%$', '')"
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST({s} AS {dtype}) END")
+
+
+_BARS_DUCKDB = _REPLIES_DUCKDB + f"""
+, typed AS (SELECT code, CAST(d0 AS DATE) AS trade_date,
+        {_num_duckdb(1)} AS open, {_num_duckdb(2)} AS close, {_num_duckdb(3)} AS change,
+        {_num_duckdb(4)} AS change_pct, {_num_duckdb(5)} AS low, {_num_duckdb(6)} AS high,
+        CASE WHEN regexp_full_match(regexp_replace(json_extract_string(el, '$[7]'), '%$', ''), '[+-]?[0-9]+')
+             THEN TRY_CAST(regexp_replace(json_extract_string(el, '$[7]'), '%$', '') AS BIGINT) END AS volume,
+        {_num_duckdb(8, "DECIMAL(20,4)")} AS amount, {_num_duckdb(9)} AS turnover_pct,
+        fetched_at, reply_id, bar_index
+      FROM q WHERE reason IS NULL),
+bars AS (SELECT code, trade_date, open, close, change, change_pct, low, high, volume, amount, turnover_pct
+         FROM typed QUALIFY row_number() OVER (PARTITION BY code, trade_date
+                                               ORDER BY fetched_at DESC, reply_id DESC, bar_index) = 1)
+"""
+
+HISTORY_JSONP_PARSE_DUCKDB_SQL = _REPLIES_DUCKDB + """
+SELECT reply_id, code, fetched_at, outcome, CASE WHEN doc IS NOT NULL THEN status END AS status, reply_code, n_bars
+FROM c
+"""
+
+HISTORY_REPLY_QUARANTINE_DUCKDB_SQL = _REPLIES_DUCKDB + """
+SELECT reply_id, NULL::INTEGER AS bar_index, 'bad_json' AS reason FROM c WHERE outcome = 'bad_json'
+UNION ALL
+SELECT reply_id, bar_index, reason FROM q WHERE reason IS NOT NULL
+"""
+
+HISTORY_REPLIES_TO_BARS_DUCKDB_SQL = _BARS_DUCKDB + "SELECT * FROM bars"
+
+BARS_WITH_EXCHANGE_DUCKDB_SQL = _BARS_DUCKDB + """
+SELECT b.*, r.exchange FROM bars b JOIN symbol_registry r ON b.code = r.code
+"""
+
+SYMBOL_VOLUME_RANKING_DUCKDB_SQL = _BARS_DUCKDB + """
+SELECT code, total_volume, row_number() OVER (ORDER BY total_volume DESC NULLS LAST, code COLLATE "C")::BIGINT AS position
+FROM (SELECT code, sum(volume)::BIGINT AS total_volume FROM bars GROUP BY code)
+"""
+
+LATEST_BARS_TAKE_DUCKDB_SQL = _BARS_DUCKDB + """
+SELECT row_number() OVER (ORDER BY trade_date DESC, code COLLATE "C")::INTEGER AS position, code, trade_date, close
+FROM bars ORDER BY trade_date DESC, code COLLATE "C" LIMIT 10
+"""
+
+REGISTRY_BAR_COUNTS_DUCKDB_SQL = _BARS_DUCKDB + """
+SELECT r.code, r.name, r.fetched, n.n_bars
+FROM symbol_registry r LEFT JOIN (SELECT code, count(*)::BIGINT AS n_bars FROM bars GROUP BY code) n ON r.code = n.code
+"""
+
+BAR_PRICE_SCALED_DUCKDB_SQL = _BARS_DUCKDB + """
+SELECT code, trade_date,
+       round(open * 0.1386, 4)::DECIMAL(18,4) AS open, round(close * 0.1386, 4)::DECIMAL(18,4) AS close,
+       round(low * 0.1386, 4)::DECIMAL(18,4) AS low, round(high * 0.1386, 4)::DECIMAL(18,4) AS high
+FROM bars
+"""
+
+SYMBOL_BAR_COGROUP_DUCKDB_SQL = _BARS_DUCKDB + """
+, n AS (SELECT code, list_sort(list(name COLLATE "C") FILTER (WHERE name IS NOT NULL)) AS names
+        FROM symbol_registry GROUP BY code),
+d AS (SELECT code, list_sort(list(trade_date)) AS dates FROM bars GROUP BY code)
+SELECT coalesce(n.code, d.code) AS code, coalesce(n.names, []) AS names, coalesce(d.dates, []) AS dates
+FROM n FULL JOIN d ON n.code = d.code
+"""
