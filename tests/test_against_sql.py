@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import canon, duckdb_rows
 from tickweb.plans import documents, history, messages, pageviews, scores, symbols, weblogs
+from tickweb.streaming import jobs as streams
 
 CASES = [
     (weblogs.daily_ip_hits, weblogs.DAILY_IP_HITS_DUCKDB_SQL),
@@ -48,6 +49,12 @@ CASES = [
     (history.registry_bar_counts, history.REGISTRY_BAR_COUNTS_DUCKDB_SQL),
     (history.bar_price_scaled, history.BAR_PRICE_SCALED_DUCKDB_SQL),
     (history.symbol_bar_cogroup, history.SYMBOL_BAR_COGROUP_DUCKDB_SQL),
+    (history.bars_partitioned_store, history.BARS_PARTITIONED_STORE_DUCKDB_SQL),
+    (symbols.history_request_manifest, symbols.HISTORY_REQUEST_MANIFEST_DUCKDB_SQL),
+    (documents.line_length_udf, documents.LINE_LENGTH_DUCKDB_SQL),
+    (streams.message_partition_audit, streams.MESSAGE_PARTITION_AUDIT_DUCKDB_SQL),
+    (streams.stream_daily_ip_hits, streams.STREAM_DAILY_IP_HITS_DUCKDB_SQL),
+    (streams.stream_pv_uv, streams.STREAM_PV_UV_DUCKDB_SQL),
 ]
 
 

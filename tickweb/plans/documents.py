@@ -109,3 +109,9 @@ WORD_COUNT_SORTED_DUCKDB_SQL = _LINES_DUCKDB + """
 SELECT word, n, row_number() OVER (ORDER BY n DESC, word COLLATE "C")::BIGINT AS position
 FROM (SELECT word, count(*)::BIGINT AS n FROM w GROUP BY word)
 """
+
+LINE_LENGTH_DUCKDB_SQL = r"""
+WITH d AS (SELECT doc_id, regexp_split_to_array(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS arr
+           FROM documents WHERE text IS NOT NULL AND text <> '')
+SELECT doc_id, i::INTEGER AS line_no, length(arr[i])::INTEGER AS n FROM d, range(1, len(arr) + 1) AS r(i)
+"""

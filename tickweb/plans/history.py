@@ -386,3 +386,8 @@ d AS (SELECT code, list_sort(list(trade_date)) AS dates FROM bars GROUP BY code)
 SELECT coalesce(n.code, d.code) AS code, coalesce(n.names, []) AS names, coalesce(d.dates, []) AS dates
 FROM n FULL JOIN d ON n.code = d.code
 """
+
+BARS_PARTITIONED_STORE_DUCKDB_SQL = _BARS_DUCKDB + """
+SELECT b.*, e.exchange FROM bars b
+LEFT JOIN (SELECT code, min(exchange) AS exchange FROM symbol_registry GROUP BY code) e ON b.code = e.code
+"""

@@ -179,3 +179,11 @@ SELECT r.code, r.name, r.flag,
        r.exchange
 FROM symbol_registry r
 """
+
+HISTORY_REQUEST_MANIFEST_DUCKDB_SQL = """
+WITH p AS (SELECT code FROM symbol_registry GROUP BY code
+           HAVING bool_or(fetched = 0) AND NOT coalesce(bool_or(fetched = 1), false))
+SELECT code, 'http://hist.example.test/hisHq?code=cn_' || code || '&start=19901009&end=20240402'
+             || '&order=D&period=d&callback=historySearchHandler&rt=jsonp' AS url
+FROM p
+"""

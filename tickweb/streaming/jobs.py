@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickweb import schemas
 from tickweb.plans import messages as msg
 from tickweb.plans.documents import document_lines, words
-from tickweb.plans.pageviews import validate_views
-from tickweb.plans.weblogs import classify_lines
+from tickweb.plans.pageviews import PV_UV_REPORT_DUCKDB_SQL, validate_views
+from tickweb.plans.weblogs import DAILY_IP_HITS_DUCKDB_SQL, classify_lines
 from tickweb.session import scratch_path, shared_dir
 from tickweb.streaming.sources import stream_messages, stream_table
 from tickweb.streaming.stores import PartitionedStore, VersionedStore, keep_latest
@@ -330,3 +330,19 @@ def stream_word_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = stream_table(spark, data_dir, "documents").select("doc_id", "text")
     finish(run_batch_word_count(document_lines(docs), f"{base}/counts", f"{base}/checkpoint", trigger=None))
     return spark.read.parquet(f"{base}/counts").select(F.col("batch_id").cast("bigint"), "word", "n")
+
+
+# --- reference SQL (DuckDB) for the final state of the replayed streams --------------------
+
+MESSAGE_PARTITION_AUDIT_DUCKDB_SQL = """
+SELECT topic, "partition", count(*)::BIGINT AS n_received, count(DISTINCT "offset")::BIGINT AS n_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset
+FROM (SELECT topic, "partition", "offset" FROM quote_messages
+      UNION ALL SELECT topic, "partition", "offset" FROM bar_messages)
+GROUP BY topic, "partition"
+"""
+
+
+STREAM_DAILY_IP_HITS_DUCKDB_SQL = f"SELECT day, ip, hits FROM ({DAILY_IP_HITS_DUCKDB_SQL})"
+
+STREAM_PV_UV_DUCKDB_SQL = PV_UV_REPORT_DUCKDB_SQL
