@@ -55,6 +55,8 @@ CASES = [
     (streams.message_partition_audit, streams.MESSAGE_PARTITION_AUDIT_DUCKDB_SQL),
     (streams.stream_daily_ip_hits, streams.STREAM_DAILY_IP_HITS_DUCKDB_SQL),
     (streams.stream_pv_uv, streams.STREAM_PV_UV_DUCKDB_SQL),
+    (history.bar_daily_returns, history.BAR_DAILY_RETURNS_DUCKDB_SQL),
+    (weblogs.access_hourly_profile, weblogs.ACCESS_HOURLY_PROFILE_DUCKDB_SQL),
 ]
 
 

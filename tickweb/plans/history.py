@@ -291,6 +291,27 @@ def publish_bars_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_messages(spark, messages, path, fmt="parquet")
 
 
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Close-to-close return per symbol and trading day: close / previous close - 1.
+
+    The previous bar is found with ``lag`` over a window per code ordered by date; one
+    code's window holds its trading days only (a few hundred per year), so it stays small
+    even though the bar table grows with the number of symbols. The first bar of a code,
+    or a bar next to a null or zero close, has a null return.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("code").orderBy("trade_date")
+    prev = F.lag("close").over(w)
+    ret = F.when(prev.isNotNull() & (prev != 0), F.round(F.col("close") / prev - 1, 6))
+    return bars.select("code", "trade_date", "close", prev.alias("prev_close"),
+                       ret.cast("decimal(18,6)").alias("daily_return"))
+
+
+def bar_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_returns(stored_bars(spark, data_dir))
+
+
 # --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
 
 _REPLIES_DUCKDB = r"""
@@ -391,3 +412,10 @@ BARS_PARTITIONED_STORE_DUCKDB_SQL = _BARS_DUCKDB + """
 SELECT b.*, e.exchange FROM bars b
 LEFT JOIN (SELECT code, min(exchange) AS exchange FROM symbol_registry GROUP BY code) e ON b.code = e.code
 """
+
+BAR_DAILY_RETURNS_DUCKDB_SQL = _BARS_DUCKDB + """
+SELECT code, trade_date, close, prev_close,
+       CASE WHEN prev_close IS NOT NULL AND prev_close <> 0
+            THEN round(close::DOUBLE / prev_close::DOUBLE - 1, 6)::DECIMAL(18,6) END AS daily_return
+FROM (SELECT code, trade_date, close, lag(close) OVER (PARTITION BY code ORDER BY trade_date) AS prev_close FROM bars)
+"""

@@ -253,6 +253,22 @@ def access_log_wide_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_cells(parse_requests(access_lines(spark, data_dir)))
 
 
+def hourly_status_profile(requests: DataFrame) -> DataFrame:
+    """Valid requests per wall-clock hour of day and status class (2xx, 3xx, 4xx, 5xx, ...).
+
+    A traffic-shape report: when the site is busy and when errors cluster. One partially
+    aggregated ``groupBy`` over the deduplicated (line, hour, class) projection.
+    """
+    slim = requests.select("line_id", F.hour("ts").alias("hour"),
+                           F.concat(F.substring(F.col("status").cast("string"), 1, 1), F.lit("xx"))
+                           .alias("status_class")).distinct()
+    return slim.groupBy("hour", "status_class").agg(F.count(F.lit(1)).alias("hits"))
+
+
+def access_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_status_profile(parse_requests(access_lines(spark, data_dir)))
+
+
 # --- loading the request table ------------------------------------------------------------
 
 TABLE_COLUMNS = [c for c in schemas.ACCESS_LOG_COLUMNS if c != "load_day"] + ["load_day"]
@@ -398,3 +414,8 @@ FROM (SELECT ip, TRY_CAST(bytes_txt AS BIGINT) AS bytes,
       FROM c WHERE reason IS NULL AND bytes_txt <> '-')
 WHERE rank <= 3
 """
+
+ACCESS_HOURLY_PROFILE_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
+SELECT hour(ts)::INTEGER AS hour, substr(status_txt, 1, 1) || 'xx' AS status_class, count(*)::BIGINT AS hits
+FROM c WHERE reason IS NULL GROUP BY 1, 2
+"""
