@@ -15,13 +15,19 @@ def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core.
 
     A large table is read in many splits already and is returned unchanged. A small one
-    stored as a single row group would otherwise be parsed by one task; it is spread
-    round-robin. Column pruning and filters still reach the Parquet scan below it.
+    stored as a single row group would otherwise be parsed by one task, and Catalyst would
+    push expensive filters (regex, JSON parsing) below any repartition into that one scan
+    task. So a small input is spread round-robin and cut with a reliable checkpoint in the
+    shared checkpoint folder; later filters and projections then run in every partition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    from tickweb.session import shared_dir
+
+    shared_dir(spark)
+    return df.repartition(cores).checkpoint(eager=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
