@@ -32,6 +32,22 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
+def persisted(handler):
+    """Wrap a foreachBatch handler so the batch is computed once for all its actions.
+
+    A handler that runs several actions on the batch would otherwise re-run the micro-batch
+    plan (including stateful operators) for each of them.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for queries started with the available-now trigger and surface their errors."""
     for q in queries:
@@ -154,7 +170,7 @@ def run_partition_audit(messages: DataFrame, root: str, checkpoint: str,
                 F.min("min_offset").alias("min_offset"), F.max("max_offset").alias("max_offset"))
         audit.write_version(stats.select(*AUDIT_COLUMNS), batch_id)
 
-    writer = (messages.select("topic", "partition", "offset").writeStream.foreachBatch(merge)
+    writer = (messages.select("topic", "partition", "offset").writeStream.foreachBatch(persisted(merge))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -212,7 +228,7 @@ def run_bar_upsert(messages: DataFrame, store_root: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch)
 
-    writer = decoded.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = decoded.writeStream.foreachBatch(persisted(merge)).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
@@ -248,7 +264,7 @@ def run_daily_ip_hits(lines: DataFrame, store_root: str, quarantine: str, checkp
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch.withColumn("batch", F.lit(batch_id).cast("bigint")).select(*[f.name for f in HITS_SCHEMA]))
 
-    q1 = _trigger(counts.writeStream.outputMode("update").foreachBatch(merge)
+    q1 = _trigger(counts.writeStream.outputMode("update").foreachBatch(persisted(merge))
                   .option("checkpointLocation", f"{checkpoint}/hits"), trigger).start()
     rejects = (c.where(F.col("reason").isNotNull()).dropDuplicates(["line_id"])
                .select("line_id", "load_day", F.col("value").alias("line"), "reason"))
@@ -286,7 +302,7 @@ def run_pv_uv(lines: DataFrame, root: str, checkpoint: str,
         def merge(batch: DataFrame, batch_id: int, store=store) -> None:
             store.merge(batch.withColumn("batch", F.lit(batch_id).cast("bigint")).select("n", "batch", "day"))
 
-        out.append(_trigger(counts.writeStream.outputMode("update").foreachBatch(merge)
+        out.append(_trigger(counts.writeStream.outputMode("update").foreachBatch(persisted(merge))
                             .option("checkpointLocation", f"{checkpoint}/{name}"), trigger).start())
     return out[0], out[1]
 
@@ -321,7 +337,7 @@ def run_batch_word_count(lines: DataFrame, output: str, checkpoint: str,
             counts.show(preview, truncate=False)
         counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    writer = lines.select("line").writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = lines.select("line").writeStream.foreachBatch(persisted(per_batch)).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
