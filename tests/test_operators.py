@@ -120,3 +120,33 @@ def test_routing_and_small_aggregates(spark):
     assert [r.value for r in sort_by(named, ["name"], ascending=False).collect()] == [23, 211, 112, 100]
     assert [r.value for r in sort_by(named, ["value"], ascending=False).collect()] == [211, 112, 100, 23]
     assert union_all(named, named).count() == 8
+
+
+def test_jdbc_round_trip_pushes_filters(spark, capsys):
+    from tickweb.sources.readers import scan_jdbc
+    from tickweb.sources.sinks import export_jdbc
+
+    url = "jdbc:derby:memory:tickweb_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame([("000001", "a", 1, 0, "sz"), ("600001", "b", 1, 1, "sh")],
+                               "code string, name string, flag int, fetched int, exchange string")
+    export_jdbc(df, url, "symbols", mode="overwrite",
+                properties=dict(props, createTableColumnTypes="code VARCHAR(16), name VARCHAR(64), exchange VARCHAR(8)"))
+    pending = scan_jdbc(spark, url, "symbols", props).where("fetched = 0").select("code")
+    assert [r.code for r in pending.collect()] == ["000001"]
+    pending.explain()
+    assert "PushedFilters: [*IsNotNull(fetched), *EqualTo(fetched,0)]" in capsys.readouterr().out
+
+
+def test_second_create_fails_unless_overwrite(spark, tmp_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tickweb.sources.sinks import save_table
+
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    save_table(df, "create_once_test", path=os.path.join(tmp_dir, "t"))
+    with pytest.raises(AnalysisException):
+        save_table(df, "create_once_test", path=os.path.join(tmp_dir, "t"))
+    save_table(df.union(df), "create_once_test", path=os.path.join(tmp_dir, "t"), overwrite=True)
+    assert spark.table("create_once_test").count() == 2
