@@ -205,8 +205,11 @@ WHERE code = :code
 """
 
 
-def lookup_bars(spark: SparkSession, bars: DataFrame, code: str, view: str = "stored_bars") -> DataFrame:
+def lookup_bars(spark: SparkSession, bars: DataFrame, code: str, view: str | None = None) -> DataFrame:
     """One symbol's series through SQL on a named view; the code is bound, never pasted."""
+    import uuid
+
+    view = view or f"stored_bars_{uuid.uuid4().hex[:12]}"
     bars.createOrReplaceTempView(view)
     return spark.sql(LOOKUP_SQL.format(view=view), args={"code": code})
 

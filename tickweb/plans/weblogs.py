@@ -117,8 +117,14 @@ GROUP BY day, ip
 """
 
 
-def daily_ip_hits_counts(spark: SparkSession, requests: DataFrame, view: str = "access_requests") -> DataFrame:
-    """Requests per wall-clock day and exact address, through SQL on a named view."""
+def daily_ip_hits_counts(spark: SparkSession, requests: DataFrame, view: str | None = None) -> DataFrame:
+    """Requests per wall-clock day and exact address, through SQL on a named view.
+
+    The view gets a fresh name unless one is given, so concurrent calls do not collide.
+    """
+    import uuid
+
+    view = view or f"access_requests_{uuid.uuid4().hex[:12]}"
     requests.select("line_id", "time_key", "ip").createOrReplaceTempView(view)
     return spark.sql(DAILY_IP_HITS_SQL.format(view=view))
 
