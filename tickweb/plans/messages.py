@@ -37,8 +37,8 @@ def one_per_message(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def quote_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_messages")
+def quote_messages(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "quote_messages", columns)
 
 
 def bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def session_tag(ts: Column, bounds: dict | None = None) -> tuple[Column, Column]
 
 
 def quote_session_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = one_per_message(quote_messages(spark, data_dir).select(*MESSAGE_KEY, "timestamp"))
+    msgs = one_per_message(quote_messages(spark, data_dir, [*MESSAGE_KEY, "timestamp"]))
     session, wait = session_tag(F.col("timestamp"))
     return msgs.select(*MESSAGE_KEY, session.alias("session"), wait.alias("wait_ms"))
 

@@ -70,8 +70,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
-    """Valid requests in the request-table columns, copies of a line not yet removed."""
-    return classify_lines(lines).where(F.col("reason").isNull()).select(*schemas.ACCESS_LOG_COLUMNS)
+    """Valid requests in the request-table columns, copies of a line not yet removed.
+
+    ``load_day`` is carried through only when the input has it.
+    """
+    c = classify_lines(lines).where(F.col("reason").isNull())
+    return c.select(*[col for col in schemas.ACCESS_LOG_COLUMNS if col in c.columns])
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:
@@ -85,8 +89,10 @@ def one_per_line(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["line_id"])
 
 
-def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines")
+def access_lines(spark: SparkSession, data_dir: str, with_load_day: bool = True, where=None) -> DataFrame:
+    """The landed lines; reports that ignore the landing day leave that column unread."""
+    cols = ["line_id", "load_day", "value"] if with_load_day else ["line_id", "value"]
+    return read_table(spark, data_dir, "access_lines", cols, where=where)
 
 
 # --- reports over the request table -------------------------------------------------------
@@ -131,7 +137,7 @@ def daily_ip_hits_counts(spark: SparkSession, requests: DataFrame, view: str | N
 
 def daily_ip_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per (day, ip) ordered by day then ip, with the 1-based position in that order."""
-    requests = parse_requests(access_lines(spark, data_dir))
+    requests = parse_requests(access_lines(spark, data_dir, with_load_day=False))
     hits = daily_ip_hits_counts(spark, requests)
     ranked = with_position(hits, ["day", "ip"])
     return ranked.select("day", "ip", "hits", "position")
@@ -139,20 +145,20 @@ def daily_ip_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests per HTTP status."""
-    req = parse_requests(access_lines(spark, data_dir)).select("line_id", "status").distinct()
+    req = parse_requests(access_lines(spark, data_dir, with_load_day=False)).select("line_id", "status").distinct()
     return req.groupBy("status").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def ip_bytes_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and summed bytes per address (null bytes when none is known)."""
-    req = parse_requests(access_lines(spark, data_dir)).select("line_id", "ip", "bytes").distinct()
+    req = parse_requests(access_lines(spark, data_dir, with_load_day=False)).select("line_id", "ip", "bytes").distinct()
     return req.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"),
                                  F.sum("bytes").cast("bigint").alias("total_bytes"))
 
 
 def access_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: distinct lines, valid requests, rejects and bytes served."""
-    c = (classify_lines(access_lines(spark, data_dir))
+    c = (classify_lines(access_lines(spark, data_dir, with_load_day=False))
          .select("line_id", F.col("reason").isNull().alias("ok"), "bytes")
          .dropDuplicates(["line_id"]))
     return c.agg(
@@ -164,7 +170,7 @@ def access_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
-    req = parse_requests(access_lines(spark, data_dir)).select("line_id", "ip").distinct()
+    req = parse_requests(access_lines(spark, data_dir, with_load_day=False)).select("line_id", "ip").distinct()
     return req.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -196,7 +202,7 @@ def ip_bytes_top_n(requests: DataFrame, n: int = 3, salts: int = 16) -> DataFram
 
 
 def ip_bytes_top3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ip_bytes_top_n(parse_requests(access_lines(spark, data_dir)), 3)
+    return ip_bytes_top_n(parse_requests(access_lines(spark, data_dir, with_load_day=False)), 3)
 
 
 PERIOD_GRAINS = ("day", "month", "year")
@@ -224,7 +230,7 @@ def pv_uv_by_period(requests: DataFrame, grain: str, start: str, end: str) -> Da
 
 def pv_uv_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly pv/uv over the first quarter of 2024 (a fixed reporting window)."""
-    return pv_uv_by_period(parse_requests(access_lines(spark, data_dir)), "month",
+    return pv_uv_by_period(parse_requests(access_lines(spark, data_dir, with_load_day=False)), "month",
                            "2024-01-01", "2024-03-31")
 
 
@@ -256,7 +262,7 @@ def wide_cells(requests: DataFrame) -> DataFrame:
 
 
 def access_log_wide_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide_cells(parse_requests(access_lines(spark, data_dir)))
+    return wide_cells(parse_requests(access_lines(spark, data_dir, with_load_day=False)))
 
 
 def hourly_status_profile(requests: DataFrame) -> DataFrame:
@@ -272,7 +278,7 @@ def hourly_status_profile(requests: DataFrame) -> DataFrame:
 
 
 def access_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_status_profile(parse_requests(access_lines(spark, data_dir)))
+    return hourly_status_profile(parse_requests(access_lines(spark, data_dir, with_load_day=False)))
 
 
 # --- loading the request table ------------------------------------------------------------
@@ -345,7 +351,8 @@ def access_log_daily_reload(spark: SparkSession, data_dir: str, day: str = RELOA
     base = scratch_path(spark, "request_table")
     name = "requests_" + base.rsplit("/", 1)[-1].replace("-", "_")
     create_request_table(spark, name, f"{base}/table")
-    reload_day(spark, access_lines(spark, data_dir), name, day, f"{base}/quarantine")
+    lines = access_lines(spark, data_dir, where=F.col("load_day") == day)
+    reload_day(spark, lines, name, day, f"{base}/quarantine")
     return spark.table(name).where(F.col("load_day") == day).select(*schemas.ACCESS_LOG_COLUMNS)
 
 

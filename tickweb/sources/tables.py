@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickweb import schemas
 
@@ -31,17 +31,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
-               spread_small: bool = True) -> DataFrame:
+               where: Column | str | None = None, spread_small: bool = True) -> DataFrame:
     """Read one landed Parquet table.
 
-    Raw tables are read with their declared schema (no inference); other tables use the
-    file schema. ``columns`` prunes the scan to what the caller needs.
+    Raw tables are read with their declared schema (no inference). ``columns`` and
+    ``where`` are applied on the scan itself, so they reach Parquet as the read schema and
+    pushed filters before any spreading of a small input.
     """
     reader = spark.read
     schema = schemas.RAW_TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(data_dir, name))
+    if where is not None:
+        df = df.where(where)
     if columns:
         df = df.select(*columns)
     return spread(df) if spread_small else df
