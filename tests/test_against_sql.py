@@ -72,3 +72,14 @@ def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
     want = canon(duckdb_rows(data_dir, sql))
     assert len(got) == len(want)
     assert got == want
+
+
+def test_approximate_uv_is_exact_when_small_and_close_otherwise(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    if not os.path.isdir(data_dir):
+        pytest.skip("sf0.1 not available")
+    exact = {r.day: r.uv for r in pageviews.daily_uv(spark, data_dir).collect()}
+    approx = {r.day: r.uv_estimate for r in pageviews.daily_uv_approx(spark, data_dir).collect()}
+    assert set(exact) == set(approx)
+    for day, uv in exact.items():
+        assert approx[day] == uv if uv < 100 else abs(approx[day] - uv) <= 0.05 * uv

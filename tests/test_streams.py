@@ -80,3 +80,21 @@ def test_stream_hits_count_late_and_repeated_lines_once(spark, tmp_dir):
     got = [(r.day, r.ip, r.hits) for r in spark.read.schema(jobs.HITS_SCHEMA).parquet(store).collect()]
     assert got == [("20240101", "10.0.0.1", 2)]
     assert [r.reason for r in spark.read.parquet(q).collect()] == ["format"]
+
+
+def test_stream_pv_uv_counts_each_line_and_visitor_once_across_batches(spark, tmp_dir):
+    src, root, ck = (os.path.join(tmp_dir, d) for d in ("src", "store", "ck"))
+    t = "\t"
+
+    def view(line_id, time, visitor):
+        return (line_id, t.join([time, "p", "", "s", visitor, "a", "r"]))
+
+    schema = schemas.PAGE_VIEW_LINES
+    spark.createDataFrame([view(1, "2024-01-02 01:00:00", "u1"), view(2, "2024-01-02 02:00:00", "u2")],
+                          schema).coalesce(1).write.parquet(f"{src}/f1")
+    spark.createDataFrame([view(2, "2024-01-02 02:00:00", "u2"), view(3, "2024-01-02 03:00:00", "u1"),
+                           view(4, "2024-01-01 23:00:00", ""), (5, "junk")], schema).coalesce(1).write.parquet(f"{src}/f2")
+    lines = stream_files(spark, src + "/*", schema, max_files_per_trigger=1)
+    jobs.finish(*jobs.run_pv_uv(lines, root, ck, trigger=None))
+    got = sorted((r.day, r.pv, r.uv) for r in jobs.read_pv_uv(spark, root).collect())
+    assert got == [("2024-01-01", 1, None), ("2024-01-02", 3, 2)]
