@@ -53,6 +53,27 @@ def export_daily_ip_hits(spark, a) -> dict:
     return {"exported": True}
 
 
+def wide_cells(spark, a) -> dict:
+    """Recreate the keyed cell table from the request table or raw lines."""
+    from tickweb.plans import weblogs
+
+    lines = _read_lines(spark, a.input, "parquet", schemas.ACCESS_LINES)
+    weblogs.wide_cells(weblogs.parse_requests(lines)).write.mode("overwrite").parquet(a.output)
+    return {"output": a.output}
+
+
+def mark_fetched(spark, a) -> dict:
+    """Write a new registry snapshot with answered symbols marked fetched."""
+    from tickweb.plans import symbols
+
+    if a.output.rstrip("/") == a.registry.rstrip("/"):
+        raise ValueError("the new snapshot must not overwrite the registry being read")
+    registry = spark.read.schema(schemas.SYMBOL_REGISTRY).parquet(a.registry)
+    replies = spark.read.schema(schemas.HISTORY_REPLIES).parquet(a.replies).select("code", "body")
+    symbols.mark_fetched(registry, replies).write.mode("errorifexists").parquet(a.output)
+    return {"output": a.output}
+
+
 def history_to_bars(spark, a) -> dict:
     from tickweb.plans import history
     from tickweb.sources.sinks import read_json_store
@@ -138,6 +159,8 @@ JOBS = {
     "load-access-log": load_access_log,
     "reload-access-day": reload_access_day,
     "export-daily-ip-hits": export_daily_ip_hits,
+    "wide-cells": wide_cells,
+    "mark-fetched": mark_fetched,
     "history-to-bars": history_to_bars,
     "listing-to-registry": listing_to_registry,
     "clean-scores": clean_scores,
@@ -165,6 +188,8 @@ def parser() -> argparse.ArgumentParser:
         ("--quarantine", req))
     job("export-daily-ip-hits", ("--table", {}), ("--table-path", {}), ("--jdbc-url", {}), ("--jdbc-table", {}),
         ("--output", {}))
+    job("wide-cells", ("--input", req), ("--output", req))
+    job("mark-fetched", ("--registry", req), ("--replies", req), ("--output", req))
     job("history-to-bars", ("--input", req), ("--output", req), ("--quarantine", req), ("--existing", {}))
     job("listing-to-registry", ("--pages", req), ("--registry", req), ("--output", req), ("--jdbc-url", {}),
         ("--jdbc-table", {}))
