@@ -150,3 +150,22 @@ def test_second_create_fails_unless_overwrite(spark, tmp_dir):
         save_table(df, "create_once_test", path=os.path.join(tmp_dir, "t"))
     save_table(df.union(df), "create_once_test", path=os.path.join(tmp_dir, "t"), overwrite=True)
     assert spark.table("create_once_test").count() == 2
+
+
+def test_reload_works_and_restores_a_static_overwrite_mode(spark, tmp_dir):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        rows = [(1, "20240101", '10.0.0.1 - - [01/Jan/2024:01:00:00 +0800] "GET / HTTP/1.1" 200 1'),
+                (2, "20240102", '10.0.0.2 - - [01/Jan/2024:23:00:00 +0800] "GET / HTTP/1.1" 200 2')]
+        lines = spark.createDataFrame(rows, "line_id bigint, load_day string, value string")
+        weblogs.create_request_table(spark, "requests_static_test", os.path.join(tmp_dir, "t"))
+        for day in ("20240101", "20240102"):
+            weblogs.reload_day(spark, lines, "requests_static_test", day, os.path.join(tmp_dir, "q"))
+        weblogs.reload_day(spark, lines.where("line_id = 2"), "requests_static_test", "20240102", os.path.join(tmp_dir, "q"))
+        got = sorted((r.load_day, r.line_id) for r in spark.table("requests_static_test").collect())
+        assert got == [("20240101", 1), ("20240102", 2)]
+        assert spark.conf.get(key) == "static"
+    finally:
+        spark.conf.set(key, previous)

@@ -337,8 +337,15 @@ def reload_day(spark: SparkSession, lines: DataFrame, table: str, day: str, quar
     day_lines = lines.where(F.col("load_day") == day)
     write_rejects(one_per_line(reject_lines(day_lines)), f"{quarantine_dir.rstrip('/')}/load_day={day}")
     requests = one_per_line(parse_requests(day_lines)).select(*TABLE_COLUMNS)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    requests.write.insertInto(table, overwrite=True)
+    # insertInto follows the session's overwrite mode, so dynamic mode is set for this
+    # insert only and the caller's setting is restored afterwards.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        requests.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 RELOAD_DAY = "20240115"

@@ -51,9 +51,12 @@ def build_session(master: str | None = None, app: str = "tickweb",
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Session settings the jobs need that are safe to set on an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.legacy.javaCharsets",
-                "spark.sql.legacy.codingErrorAction", "spark.sql.sources.partitionOverwriteMode"):
+    """Settings the charset decoding needs, safe to set on an existing session.
+
+    Only decoding settings are touched; the session time zone and write modes of a shared
+    session are left as they are (the jobs do not depend on them).
+    """
+    for key in ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction"):
         try:
             spark.conf.set(key, DEFAULT_CONF[key])
         except Exception:  # static or locked settings on shared sessions are left alone
