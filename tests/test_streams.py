@@ -98,3 +98,25 @@ def test_stream_pv_uv_counts_each_line_and_visitor_once_across_batches(spark, tm
     jobs.finish(*jobs.run_pv_uv(lines, root, ck, trigger=None))
     got = sorted((r.day, r.pv, r.uv) for r in jobs.read_pv_uv(spark, root).collect())
     assert got == [("2024-01-01", 1, None), ("2024-01-02", 3, 2)]
+
+
+def bar_msg(code, date, close, offset, minute):
+    value = ('{"stocktyp":"sz","stockcode":"%s","date":"%s","oppoint":"1","clspoint":"%s","cgmoney":"0",'
+             '"cgpoint":"0%%","minpoint":"1","maxpoint":"2","dealnum":"10","dealmoney":"1.5","cgrate":"1%%"}'
+             % (code, date, close))
+    return (bytearray(code.encode()), bytearray(value.encode()), "stock_bars", 0, offset,
+            dt.datetime(2024, 1, 3, 1, minute, tzinfo=UTC))
+
+
+def test_bar_upsert_keeps_latest_publication_across_batches(spark, tmp_dir):
+    src, store, ck = (os.path.join(tmp_dir, d) for d in ("src", "store", "ck"))
+    write_batch(spark, [bar_msg("000001", "2024-01-02", "9.00", 0, 10), bar_msg("000002", "2024-01-02", "5.00", 1, 10)],
+                f"{src}/f1")
+    jobs.finish(jobs.run_bar_upsert(stream_files(spark, src + "/*", schemas.MESSAGES), store, ck, trigger=None))
+    # A republication published later wins; a late message published earlier does not.
+    write_batch(spark, [bar_msg("000001", "2024-01-02", "9.50", 2, 20), bar_msg("000002", "2024-01-02", "4.00", 3, 5),
+                        (None, bytearray(b"{broken"), "stock_bars", 0, 4, dt.datetime(2024, 1, 3, 2, 0, tzinfo=UTC))],
+                f"{src}/f2")
+    jobs.finish(jobs.run_bar_upsert(stream_files(spark, src + "/*", schemas.MESSAGES), store, ck, trigger=None))
+    got = sorted((r.code, str(r.close)) for r in spark.read.schema(jobs.BAR_STORE_SCHEMA).parquet(store).collect())
+    assert got == [("000001", "9.5000"), ("000002", "5.0000")]
