@@ -269,3 +269,23 @@ def test_log_time_ignores_session_time_zone(spark):
         assert (r.ts.hour, r.ts.minute) == (2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_trailing_content_after_the_object_is_bad_json(spark):
+    ok = '{"status":0,"hq":[' + BAR + ']}'
+    rows = [reply(1, "1", "2024-01-03 10:00:00", f"historySearchHandler([{ok}}}])"),
+            reply(2, "1", "2024-01-03 10:00:00", f"historySearchHandler([{ok}{ok}])"),
+            reply(3, "1", "2024-01-03 10:00:00", f"historySearchHandler([{ok},{ok}])"),
+            reply(4, "1", "2024-01-03 10:00:00", f" historySearchHandler([ {ok} ]) ")]
+    replies = spark.createDataFrame(rows, "reply_id bigint, code string, fetched_at timestamp_ntz, body string")
+    got = {r.reply_id: r.outcome for r in history.parse_replies(replies).collect()}
+    assert got == {1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "ok"}
+
+
+def test_bar_message_must_be_one_object(spark):
+    values = ['{"stockcode":"1","date":"2024-01-02"}', '{"stockcode":"1"}}', '[{"stockcode":"1"}]', '{"a":1}{"b":2}', "x"]
+    msgs = spark.createDataFrame([(None, bytearray(v.encode()), "stock_bars", 0, i,
+                                   dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)) for i, v in enumerate(values)],
+                                 "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    got = [r.is_object for r in messages.decode_bar_messages(msgs).orderBy("offset").collect()]
+    assert got == [True, False, False, False, False]

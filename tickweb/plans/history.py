@@ -30,21 +30,32 @@ WHITE_SPACE = " \t\r\n\f\u000b"
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _unwrap(body: Column, callback: str) -> tuple[Column, Column]:
-    """(well_formed, X): the body without surrounding white space must be callback([X])."""
+def _unwrap(body: Column, callback: str) -> Column:
+    """``[X]`` of a body that is ``callback([X])`` once surrounding white space is trimmed."""
     t = F.trim(body, F.lit(WHITE_SPACE))
-    prefix, suffix = f"{callback}([", "])"
-    inner = F.substring(t, len(prefix) + 1, F.length(t) - len(prefix) - len(suffix))
-    inner_t = F.trim(inner, F.lit(WHITE_SPACE))
-    shaped = (t.startswith(prefix) & t.endswith(suffix) & (F.length(t) >= len(prefix) + len(suffix))
-              & inner_t.startswith("{") & inner_t.endswith("}"))
-    return shaped, inner
+    prefix, suffix = f"{callback}(", ")"
+    array_text = F.substring(t, len(prefix) + 1, F.length(t) - len(prefix) - len(suffix))
+    shaped = (t.startswith(prefix + "[") & t.endswith("]" + suffix)
+              & (F.length(t) >= len(prefix) + len(suffix) + 2))
+    return F.when(shaped, array_text)
+
+
+def one_json_object(array_text: Column) -> Column:
+    """The single object of a JSON array text ``[X]`` as a VARIANT, else null.
+
+    Parsing the whole array (rather than ``X`` alone) turns any trailing content after the
+    object into a syntax error, so ``[{..}}]`` or ``[{..}{..}]`` is rejected; the array must
+    hold exactly one element and it must be an object.
+    """
+    elements = F.try_variant_get(F.try_parse_json(array_text), "$", "array<variant>")
+    first = F.get(elements, 0)
+    is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
+    return F.when((F.size(elements) == 1) & is_object, first)
 
 
 def parse_replies(replies: DataFrame, callback: str = CALLBACK) -> DataFrame:
     """Classify replies: outcome, status, reply_code, n_bars, plus the parsed ``hq`` list."""
-    shaped, inner = _unwrap(F.col("body"), callback)
-    doc = F.when(shaped, F.try_parse_json(inner))
+    doc = one_json_object(_unwrap(F.col("body"), callback))
     parsed = replies.select("reply_id", "code", "fetched_at", doc.alias("doc"))
     status_txt = F.try_variant_get("doc", "$.status", "string")
     hq = F.try_variant_get("doc", "$.hq", "array<variant>")

@@ -122,9 +122,15 @@ WHITE_SPACE = " \t\r\n\f\u000b"
 
 
 def json_object(text: Column) -> Column:
-    """The text parsed as a VARIANT when it is one JSON object, else null."""
-    t = F.trim(text, F.lit(WHITE_SPACE))
-    return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(t))
+    """The text parsed as a VARIANT when it is one JSON object, else null.
+
+    The text is parsed inside ``[...]``: trailing content after the object then fails the
+    parse instead of being ignored, and the single element must be an object.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    first = F.get(elements, 0)
+    is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
+    return F.when((F.size(elements) == 1) & is_object, first)
 
 
 def decode_bar_messages(messages: DataFrame) -> DataFrame:
