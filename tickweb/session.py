@@ -66,8 +66,9 @@ def apply_job_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    It is read from the session. Only when it is unset (local runs and tests) does this
-    create a private folder and register it as the checkpoint folder.
+    It is read from the session. Only when it is unset in local mode (local runs and tests)
+    does this create a private folder and register it as the checkpoint folder; on a
+    cluster an unset folder is an error, since a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -77,6 +78,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach; "
+                           "the jobs write checkpoints and intermediate tables there")
     local = tempfile.mkdtemp(prefix="tickweb-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
