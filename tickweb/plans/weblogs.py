@@ -318,6 +318,8 @@ def load_access_log(spark: SparkSession, lines: DataFrame, table: str, table_pat
 
     from tickweb.sources.sinks import save_table
 
+    if not overwrite and spark.catalog.tableExists(table):
+        raise ValueError(f"table {table} already exists; pass overwrite=True to replace it")
     rej_obs, ok_obs = Observation("rejected"), Observation("parsed")
     rejects = one_per_line(reject_lines(lines)).observe(rej_obs, F.count(F.lit(1)).alias("n"))
     write_rejects(rejects, quarantine_dir)
