@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweb.llm import bpe, quality, secrets
+from tickweb.llm import bpe, decontaminate, quality, secrets, simhash
 from tickweb.sources.tables import table_path
 
 
@@ -37,3 +37,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train_quality(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document and the group of documents within four bits of each other."""
+    groups = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=4, distance=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of a benchmark item, and a digest of those items."""
+    found = decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

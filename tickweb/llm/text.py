@@ -8,18 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+ASCII_LOWER = str.maketrans(UPPER, LOWER)
 
 # A word of letters and digits: ASCII ones, and every character beyond ASCII.
 ALNUM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # What separates words of any printed characters: space, tab, line breaks, \v and \f.
 BLANKS = r"[\x20\x09-\x0D]+"
 
-# Lower-cases A-Z alone, for str.translate.
-ASCII_LOWER = str.maketrans(UPPER, LOWER)
+
+def lower_ascii(text: str) -> str:
+    """Lower-case A-Z and leave every other letter as it is."""
+    return text.lower() if text.isascii() else text.translate(ASCII_LOWER)
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A-Z and leave every other letter as it is.
+    """``lower_ascii`` for a column.
 
     ``lower`` does that to a text of ASCII characters, and does it much faster.
     """
