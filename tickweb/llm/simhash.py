@@ -99,11 +99,16 @@ def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["anchor", "fingerprint", "home"])
 
 
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits of signed 64-bit values."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def spanning_links(prints: np.ndarray, home: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links that connect whatever lies within ``distance`` around one anchor: fewer than its members."""
     label, links = np.arange(len(prints)), []
     for i in np.flatnonzero(home):
-        near = np.flatnonzero(np.bitwise_count(prints ^ prints[i]) <= distance)
+        near = np.flatnonzero(distances(prints, prints[i]) <= distance)
         groups, first = np.unique(label[near], return_index=True)
         if len(groups) > 1:
             links += [(int(prints[i]), int(prints[j])) for j in near[first] if label[j] != label[i]]
@@ -127,7 +132,7 @@ def linker(distance: int):
             some, n = at_home[i:j], sizes[i:j]
             left = np.repeat(some, n)
             right = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(starts[group[some]], n)
-            close = (np.bitwise_count(prints[left] ^ prints[right]) <= distance) & (left != right)
+            close = (distances(prints[left], prints[right]) <= distance) & (left != right)
             found.update(np.unique(group[left[close]]).tolist())
             i = j
         return [link for g in sorted(found) for link in spanning_links(prints[starts[g]:ends[g]], home[starts[g]:ends[g]], distance)]
