@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweb.llm import bpe, decontaminate, quality, secrets, simhash
+from tickweb.llm import bpe, decontaminate, licenses, pages, quality, rules, secrets, simhash
 from tickweb.sources.tables import table_path
 
 
@@ -51,3 +51,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    found = pages.main_text(table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, a plain check of length and repetition, and the learnt rules' verdict."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    learnt = rules.train_rules(docs, labels.where(~quality.in_fold("doc_id", 5, 0)))
+    judged = rules.apply_rules(docs, learnt)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document: places of the base phrases, labels and score."""
+    found = licenses.scan_licenses(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"),
+                        F.array_max("places").alias("last_word"), F.array_join("base_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
