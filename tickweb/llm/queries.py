@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweb.llm import bpe, decontaminate, licenses, pages, quality, rules, secrets, simhash
+from tickweb.llm import (
+    bpe, decontaminate, licenses, pages, passages, quality, rules, secrets, simhash, toxicity)
 from tickweb.sources.tables import table_path
 
 
@@ -75,3 +76,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"),
                         F.array_max("places").alias("last_word"), F.array_join("base_labels", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out of training."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = quality.in_fold("doc_id", 4, 2)
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share."""
+    return passages.shared_passages(table(spark, data_dir, "documents"))

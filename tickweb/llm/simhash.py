@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweb.llm.components import connected_components
+from tickweb.llm.groups import whole_groups
 from tickweb.llm.text import lower_ascii
 from tickweb.session import shared_dir
 
@@ -119,9 +120,8 @@ def spanning_links(prints: np.ndarray, home: np.ndarray, distance: int) -> list[
 def linker(distance: int):
     """Compares the fingerprints at each anchor; the rows must come grouped by anchor."""
 
-    def compare(anchor: np.ndarray, prints: np.ndarray, home: np.ndarray) -> list[tuple[int, int]]:
-        starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        ends = np.append(starts[1:], len(anchor))
+    def compare(starts: np.ndarray, prints: np.ndarray, home: np.ndarray) -> list[tuple[int, int]]:
+        ends = np.append(starts[1:], len(prints))
         group = np.repeat(np.arange(len(starts)), ends - starts)
         at_home = np.flatnonzero(home & (ends - starts > 1)[group])
         sizes = (ends - starts)[group[at_home]]
@@ -138,26 +138,10 @@ def linker(distance: int):
         return [link for g in sorted(found) for link in spanning_links(prints[starts[g]:ends[g]], home[starts[g]:ends[g]], distance)]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[list[np.ndarray]] = []
-
-        def linked(columns: list[np.ndarray]) -> pa.RecordBatch:
-            pairs = np.array(compare(*columns), np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-        for batch in batches:
-            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            if not len(columns[0]):
-                continue
-            last = int(np.searchsorted(columns[0], columns[0][-1]))  # rows of the last anchor may go on
-            if last:
-                yield linked([np.concatenate(c) for c in zip(*waiting, [c[:last] for c in columns])])
-                waiting = []
-            elif waiting and waiting[-1][0][-1] != columns[0][0]:
-                yield linked([np.concatenate(c) for c in zip(*waiting)])
-                waiting = []
-            waiting.append([c[last:] for c in columns])
-        if waiting:
-            yield linked([np.concatenate(c) for c in zip(*waiting)])
+        for table, starts in whole_groups(batches):
+            prints, home = (table.column(c).to_numpy() for c in ("fingerprint", "home"))
+            pairs = np.array(compare(starts, prints, home), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return link
 
