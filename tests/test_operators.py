@@ -6,11 +6,13 @@ import datetime as dt
 import os
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickweb import schemas
 from tickweb.operators.ranking import smallest_n_list, take_ordered, top_n_per_group, with_position
-from tickweb.operators.relational import cogroup, join_inner, join_left
+from tickweb.operators.relational import cogroup
 from tickweb.plans import history, weblogs
 
 
@@ -60,11 +62,9 @@ def test_smallest_list(spark):
     assert got == {"a": [1, 1, 3], "b": [2]}
 
 
-def test_joins_and_cogroup_follow_sql_key_rules(spark):
+def test_cogroup_keeps_keys_of_either_side(spark):
     students = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "id int, name string")
     scores_ = spark.createDataFrame([(1, 90), (2, 80), (2, 70), (5, 60), (3, 50)], "id int, score int")
-    assert join_inner(students, scores_, "id").count() == 4
-    assert join_left(students, scores_, "id").count() == 5
     co = {r.id: (r.left_values, r.right_values) for r in cogroup(students, scores_, "id", "name", "score").collect()}
     assert co == {1: (["a"], [90]), 2: (["b"], [70, 80]), 3: (["c"], [50]), 4: (["d"], []), 5: ([], [60])}
 
@@ -102,24 +102,30 @@ def test_partitioned_store_keeps_codes_as_text(spark, tmp_dir):
     assert os.path.isdir(os.path.join(tmp_dir, "bars", "code=000001"))
 
 
-def test_routing_and_small_aggregates(spark):
-    from tickweb.operators.relational import agg_count, agg_sum, group_collect, sort_by, union_all
+def test_messages_are_routed_by_key(spark):
     from tickweb.plans.messages import route_partition
 
     keys = spark.createDataFrame([("key_17",), ("key_4",), ("7",), ("x",)], "k string")
     got = [r.partition for r in route_partition(keys, "k", 2).collect()]
     assert got == [1, 0, 1, None]
     assert {r.partition for r in route_partition(keys, "k", 2, partitions=1).collect()} == {0}
-    nums = spark.createDataFrame([(i,) for i in range(1, 11)], "n int")
-    assert agg_sum(nums, "n").collect()[0].total == 55 and agg_count(nums).collect()[0].n == 10
-    assert agg_sum(nums.where("n > 99"), "n").collect()[0].total is None
-    pairs = spark.createDataFrame([("A", "x"), ("C", "y"), ("A", "z"), ("D", "w"), ("C", "y")], "c string, g string")
-    assert {r.c: r.members for r in group_collect(pairs, ["c"], "g").collect()} == {
-        "A": ["x", "z"], "C": ["y", "y"], "D": ["w"]}
-    named = spark.createDataFrame([("a", 100), ("d", 23), ("c", 211), ("b", 112)], "name string, value int")
-    assert [r.value for r in sort_by(named, ["name"], ascending=False).collect()] == [23, 211, 112, 100]
-    assert [r.value for r in sort_by(named, ["value"], ascending=False).collect()] == [211, 112, 100, 23]
-    assert union_all(named, named).count() == 8
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_positions_over_many_partitions(spark, coalesce):
+    """A column outside the order must neither lose rows nor repeat positions."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous, n = spark.conf.get(key), 3_000_000
+    spark.conf.set(key, coalesce)
+    try:
+        rows = spark.range(n).select(F.xxhash64("id").alias("v"), "id", F.sha1(F.col("id").cast("string")).alias("other"))
+        got = with_position(rows, ["v", "id"], partitions=9)
+        follows = F.lag("v").over(Window.partitionBy(F.floor(F.col("position") / 1000)).orderBy("position")) <= F.col("v")
+        checked = got.withColumn("follows", F.coalesce(follows, F.lit(True)))
+        assert tuple(checked.agg(F.count("other"), F.count_distinct("position"), F.min("position"), F.max("position"),
+                                 F.bool_and("follows")).first()) == (n, n, 1, n, True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def test_jdbc_round_trip_pushes_filters(spark, capsys):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickweb import schemas
@@ -77,7 +78,7 @@ def test_stream_hits_count_late_and_repeated_lines_once(spark, tmp_dir):
     spark.createDataFrame([(1, "20240101", line), (3, "20240103", line)], schemas.ACCESS_LINES).write.parquet(f"{src}/f2")
     lines = stream_files(spark, src + "/*", schemas.ACCESS_LINES, max_files_per_trigger=1)
     jobs.finish(*jobs.run_daily_ip_hits(lines, store, q, ck, trigger=None))
-    got = [(r.day, r.ip, r.hits) for r in spark.read.schema(jobs.HITS_SCHEMA).parquet(store).collect()]
+    got = [(r.day, r.ip, r.hits) for r in jobs.hits_store(store).read(spark).collect()]
     assert got == [("20240101", "10.0.0.1", 2)]
     assert [r.reason for r in spark.read.parquet(q).collect()] == ["format"]
 
@@ -118,5 +119,47 @@ def test_bar_upsert_keeps_latest_publication_across_batches(spark, tmp_dir):
                         (None, bytearray(b"{broken"), "stock_bars", 0, 4, dt.datetime(2024, 1, 3, 2, 0, tzinfo=UTC))],
                 f"{src}/f2")
     jobs.finish(jobs.run_bar_upsert(stream_files(spark, src + "/*", schemas.MESSAGES), store, ck, trigger=None))
-    got = sorted((r.code, str(r.close)) for r in spark.read.schema(jobs.BAR_STORE_SCHEMA).parquet(store).collect())
+    got = sorted((r.code, str(r.close)) for r in jobs.bar_store(store).read(spark).collect())
     assert got == [("000001", "9.5000"), ("000002", "5.0000")]
+
+
+def test_change_store_survives_replay_and_broken_writes(spark, tmp_dir):
+    store = jobs.daily_store(os.path.join(tmp_dir, "s"))
+    rows = lambda *r: spark.createDataFrame(r, "n long, day string")
+    assert store.read(spark).count() == 0
+    store.write_batch(rows((1, "a"), (1, "b")), 0)
+    for _ in range(2):
+        store.write_batch(rows((5, "a")), 1)
+    rows((9, "a")).write.parquet(f"{store.root}/batch=2")
+    os.remove(f"{store.root}/batch=2/_SUCCESS")  # as if the write had stopped half-way
+    assert sorted(map(tuple, store.read(spark).collect())) == [(1, "b"), (5, "a")]
+    moved = store.compact(spark, os.path.join(tmp_dir, "t"), 1)
+    assert sorted(map(tuple, moved.read(spark).collect())) == [(1, "b"), (5, "a")]
+
+
+def test_a_missing_snapshot_is_an_error(spark, tmp_dir):
+    store = jobs.VersionedStore(os.path.join(tmp_dir, "v"))
+    assert store.read_version(spark, -1) is None
+    with pytest.raises(FileNotFoundError):
+        store.read_version(spark, 0)
+    for i in range(5):
+        store.write_version(spark.range(i, i + 1), i)
+    assert [r.id for r in store.latest(spark).collect()] == [4]
+    assert sorted(os.listdir(store.root)) == ["version=2", "version=3", "version=4"]
+
+
+def test_tables_stream_alike_as_a_file_and_as_a_folder(spark, tmp_dir):
+    from tickweb.streaming.sources import stream_table
+
+    line = '10.0.0.1 - - [01/Jan/2024:01:00:00 +0800] "GET / HTTP/1.1" 200 1'
+    rows = spark.createDataFrame([(i, "20240101", line) for i in range(20)], schemas.ACCESS_LINES)
+    folder, single = os.path.join(tmp_dir, "folder"), os.path.join(tmp_dir, "single")
+    rows.repartition(4).write.parquet(f"{folder}/access_lines.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_dir}/one")
+    os.makedirs(single)
+    part = next(f for f in os.listdir(f"{tmp_dir}/one") if f.endswith(".parquet"))
+    os.rename(f"{tmp_dir}/one/{part}", f"{single}/access_lines.parquet")
+    for i, data_dir in enumerate((folder, single)):
+        out = os.path.join(tmp_dir, f"out{i}")
+        jobs.finish(*jobs.run_daily_ip_hits(stream_table(spark, data_dir, "access_lines"), f"{out}/s", f"{out}/q", f"{out}/c", trigger=None))
+        assert [r.hits for r in jobs.hits_store(f"{out}/s").read(spark).collect()] == [20]

@@ -12,6 +12,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickweb import schemas
 from tickweb.session import build_session, run_stamp
@@ -30,6 +31,13 @@ def load_access_log(spark, a) -> dict:
     return weblogs.load_access_log(spark, lines, a.table, a.table_path, a.quarantine, overwrite=a.overwrite)
 
 
+def load_text_logs(spark, a) -> dict:
+    """Raw log files, one directory per day."""
+    from tickweb.plans import weblogs
+
+    return weblogs.load_text_logs(spark, a.input, a.output, a.quarantine)
+
+
 def reload_access_day(spark, a) -> dict:
     from tickweb.plans import weblogs
 
@@ -82,9 +90,8 @@ def history_to_bars(spark, a) -> dict:
     parsed = history.parse_replies(replies)
     history.quarantine(parsed).write.mode("errorifexists").json(f"{a.quarantine.rstrip('/')}/run={run_stamp()}")
     landed = history.latest_per_day(history.typed_bars(history.bar_elements(parsed)))
-    store_schema = schemas.BAR
-    for name, dtype in (("fetched_at", "timestamp_ntz"), ("reply_id", "bigint"), ("bar_index", "int")):
-        store_schema = store_schema.add(name, dtype)
+    store_schema = T.StructType([*schemas.BAR.fields, T.StructField("fetched_at", T.TimestampNTZType()),
+                                 T.StructField("reply_id", T.LongType()), T.StructField("bar_index", T.IntegerType())])
     merged = history.merge_bars(read_json_store(spark, a.existing, store_schema), landed) if a.existing else landed
     merged.write.mode("errorifexists").json(a.output)
     return {"output": a.output}
@@ -106,13 +113,13 @@ def listing_to_registry(spark, a) -> dict:
 
 
 def clean_scores(spark, a) -> dict:
-    """Score sheets as text files (one file per class, the file name as class; raw text
-    carries no line numbers, so line_no is null)."""
+    """Score sheets as text files: one file per class exam, read whole, the file name as class."""
     from tickweb.plans import scores
 
-    raw = (spark.read.text(a.input).withColumn("file", F.input_file_name())
-           .withColumn("sheet_id", F.xxhash64("file")).withColumn("class_name", F.regexp_extract("file", r"([^/]+?)(\.[^./]*)?$", 1)))
-    lines = raw.withColumn("line_no", F.lit(None).cast("int")).select("sheet_id", "class_name", "line_no", "value")
+    sheets = (spark.read.text(a.input, wholetext=True).withColumn("file", F.input_file_name())
+              .withColumn("sheet_id", F.xxhash64("file")).withColumn("class_name", F.regexp_extract("file", r"([^/]+?)(\.[^./]*)?$", 1)))
+    lines = sheets.select("sheet_id", "class_name", F.posexplode(F.split("value", r"\r\n|\n|\r")).alias("pos", "line")).select(
+        "sheet_id", "class_name", (F.col("pos") + 1).alias("line_no"), F.col("line").alias("value"))
     scores.clean_sheet_lines(lines).write.mode("errorifexists").parquet(a.output)
     return {"output": a.output}
 
@@ -147,16 +154,55 @@ def quote_stream(spark, a) -> dict:
         messages = stream_broker(spark, a.broker, [QUOTE_TOPIC], starting="earliest")
     else:
         messages = stream_files(spark, a.input, schemas.MESSAGES).where(F.col("topic") == QUOTE_TOPIC)
-    q = jobs.run_quote_stream(messages, a.output, a.checkpoint, trigger=a.trigger)
+    return follow(a, jobs.run_quote_stream(messages, a.output, a.checkpoint, trigger=a.trigger or None))
+
+
+def follow(a, *queries) -> dict:
+    """Wait for streams; without a trigger they end when the input at hand is done."""
+    from tickweb.streaming import jobs
+
     try:
-        q.awaitTermination()
+        jobs.finish(*queries)
     except KeyboardInterrupt:
-        jobs.stop(q)
+        jobs.stop(*queries)
     return {"output": a.output}
 
 
+def bar_stream(spark, a) -> dict:
+    """One current row per symbol and day from the bar topic, or from landed message files."""
+    from tickweb.plans.messages import BAR_TOPIC
+    from tickweb.streaming import jobs
+    from tickweb.streaming.sources import stream_broker, stream_files
+
+    messages = (stream_broker(spark, a.broker, [BAR_TOPIC]) if a.broker
+                else stream_files(spark, a.input, schemas.MESSAGES).where(F.col("topic") == BAR_TOPIC))
+    return follow(a, jobs.run_bar_upsert(messages, a.output, a.checkpoint, trigger=a.trigger or None))
+
+
+def word_stream(spark, a) -> dict:
+    """Word counts of each micro-batch of landing text files."""
+    from tickweb.streaming import jobs
+    from tickweb.streaming.sources import stream_text_lines
+
+    return follow(a, jobs.run_batch_word_count(stream_text_lines(spark, a.input), a.output, a.checkpoint, trigger=a.trigger or None))
+
+
+def publish_bars(spark, a) -> dict:
+    """Stored bars as keyed JSON messages, to the broker or to files with its schema."""
+    from tickweb.plans import history
+    from tickweb.sources.sinks import read_json_store
+
+    messages = history.bars_as_messages(read_json_store(spark, a.input, schemas.BAR))
+    if a.broker:
+        messages.write.format("kafka").option("kafka.bootstrap.servers", a.broker).save()
+    else:
+        messages.write.mode("errorifexists").parquet(a.output)
+    return {"output": a.broker or a.output}
+
+
 JOBS = {
     "load-access-log": load_access_log,
+    "load-text-logs": load_text_logs,
     "reload-access-day": reload_access_day,
     "export-daily-ip-hits": export_daily_ip_hits,
     "wide-cells": wide_cells,
@@ -167,6 +213,9 @@ JOBS = {
     "word-count": word_count,
     "pv-uv": pv_uv,
     "quote-stream": quote_stream,
+    "bar-stream": bar_stream,
+    "word-stream": word_stream,
+    "publish-bars": publish_bars,
 }
 
 
@@ -196,8 +245,11 @@ def parser() -> argparse.ArgumentParser:
     job("clean-scores", ("--input", req), ("--output", req))
     job("word-count", ("--input", req), ("--output", req))
     job("pv-uv", ("--input", req), ("--output", req))
-    job("quote-stream", ("--input", {}), ("--broker", {}), ("--output", req), ("--checkpoint", req),
-        ("--trigger", {"default": "10 seconds"}))
+    job("load-text-logs", ("--input", req), ("--output", req), ("--quarantine", req))
+    for name in ("quote-stream", "bar-stream", "word-stream"):
+        job(name, ("--input", {}), ("--broker", {}), ("--output", req), ("--checkpoint", req),
+            ("--trigger", {"default": "10 seconds", "help": "processing interval; empty: read what is there and stop"}))
+    job("publish-bars", ("--input", req), ("--broker", {}), ("--output", {}))
     return p
 
 

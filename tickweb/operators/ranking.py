@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickweb.session import shared_dir
+
 OrderSpec = Sequence[Column | str]
 
 
@@ -27,21 +29,18 @@ def with_position(df: DataFrame, order: OrderSpec, name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add a 1-based BIGINT position following ``order`` (which should be a total order).
 
-    The input is first checkpointed to the shared checkpoint folder: the numbering reads it
-    twice (once to count each range partition, once to number the rows), and a reliable
-    checkpoint makes both reads see the same rows without computing the input twice. The
-    result is sorted by ``order`` within range partitions.
+    Every row gets the number of its range partition and its place there, and is then
+    checkpointed to the shared checkpoint folder. Counting the partitions and numbering the
+    rows both read that checkpoint, so they see the same partitions. The result is sorted by
+    ``order`` within range partitions.
     """
-    from tickweb.session import shared_dir
-
     shared_dir(df.sparkSession)
     cols = _cols(order)
-    stable = df.checkpoint(eager=True)
-    ranged = (stable.repartitionByRange(partitions, *cols) if partitions
-              else stable.repartitionByRange(*cols))
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     tagged = (ranged.sortWithinPartitions(*cols)
               .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id()))
+              .withColumn("__mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     per_part = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     running = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("__pid", "__first",

@@ -1,23 +1,11 @@
-"""Relational building blocks: joins, cogroup, keyed aggregates and scalar attachment."""
+"""Relational building blocks beyond single DataFrame calls."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """One row per matching pair; duplicate keys multiply, null keys never match."""
-    return left.join(right, on, "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Like ``join_inner`` but unmatched left rows are kept with nulls on the right."""
-    return left.join(right, on, "left")
-
-
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
             left_out: str = "left_values", right_out: str = "right_values") -> DataFrame:
     """One row per key present on either side, with the sorted values of each side.
@@ -43,72 +31,3 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return (df.withColumn("__one", F.lit(1))
             .join(F.broadcast(scalars.withColumn("__one", F.lit(1))), "__one")
             .drop("__one"))
-
-
-def count_by_key(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-
-
-def sum_by_key(df: DataFrame, keys: Sequence[str], value: str | Column, out: str) -> DataFrame:
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.sum(v).alias(out))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a large input;
-    beyond the bound the frame is returned unmarked and Spark picks a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def from_rows(spark, rows: list, schema, partitions: int | None = None) -> DataFrame:
-    """Distribute a small in-memory collection (reference values, parameters)."""
-    df = spark.createDataFrame(rows, schema)
-    return df.repartition(partitions) if partitions else df
-
-
-def project(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Row-wise projection: add or replace columns by name."""
-    return df.withColumns(exprs)
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    return df.where(predicate)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Bag union by column name; duplicates are kept."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other)
-    return out
-
-
-def agg_sum(df: DataFrame, col: str, out: str = "total") -> DataFrame:
-    """Global sum (null for no rows), as a one-row frame."""
-    return df.agg(F.sum(col).alias(out))
-
-
-def agg_count(df: DataFrame, out: str = "n") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(out))
-
-
-def group_collect(df: DataFrame, keys: Sequence[str], value: str | Column, out: str = "members") -> DataFrame:
-    """All values per key, duplicates kept, sorted (partially aggregated per task)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(v)).alias(out))
-
-
-def sort_by(df: DataFrame, cols: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
-    """Global sort (range partitioned); list a unique column last for a total order."""
-    return df.orderBy(*cols, ascending=ascending)
-
-
-def reuse(df: DataFrame, level=None) -> DataFrame:
-    """Keep a result for several actions (memory, spilling to disk); call ``unpersist`` after."""
-    from pyspark import StorageLevel
-
-    return df.persist(level or StorageLevel.MEMORY_AND_DISK)

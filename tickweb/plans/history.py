@@ -16,13 +16,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweb import schemas
+from tickweb.functions.json import json_object
 from tickweb.functions.numbers import decimal_text, whole_text
 from tickweb.operators.ranking import take_ordered, with_position
-from tickweb.operators.relational import bounded_broadcast, cogroup
+from tickweb.operators.relational import cogroup
+from tickweb.plans import messages
+from tickweb.plans.symbols import HISTORY_URL_TEMPLATE, fill_template
 from tickweb.sources.tables import read_table
 
 CALLBACK = "historySearchHandler"
@@ -43,20 +46,15 @@ def _unwrap(body: Column, callback: str) -> Column:
 def one_json_object(array_text: Column) -> Column:
     """The single object of a JSON array text ``[X]`` as a VARIANT, else null.
 
-    Parsing the whole array (rather than ``X`` alone) turns any trailing content after the
-    object into a syntax error, so ``[{..}}]`` or ``[{..}{..}]`` is rejected; the array must
-    hold exactly one element and it must be an object.
+    See ``json_object``.
     """
-    elements = F.try_variant_get(F.try_parse_json(array_text), "$", "array<variant>")
-    first = F.get(elements, 0)
-    is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
-    return F.when((F.size(elements) == 1) & is_object, first)
+    return json_object(F.substring(array_text, F.lit(2), F.length(array_text) - 2))
 
 
 def parse_replies(replies: DataFrame, callback: str = CALLBACK) -> DataFrame:
-    """Classify replies: outcome, status, reply_code, n_bars, plus the parsed ``hq`` list."""
+    """Classify replies: outcome, status, reply_code, n_bars, plus the parsed ``hq`` list and the body."""
     doc = one_json_object(_unwrap(F.col("body"), callback))
-    parsed = replies.select("reply_id", "code", "fetched_at", doc.alias("doc"))
+    parsed = replies.select("reply_id", "code", "fetched_at", "body", doc.alias("doc"))
     status_txt = F.try_variant_get("doc", "$.status", "string")
     hq = F.try_variant_get("doc", "$.hq", "array<variant>")
     status = whole_text(status_txt).try_cast("int")
@@ -65,7 +63,7 @@ def parse_replies(replies: DataFrame, callback: str = CALLBACK) -> DataFrame:
         status.alias("status"),
         F.try_variant_get("doc", "$.code", "string").alias("reply_code"),
         F.size(hq).alias("__size"),
-        hq.alias("hq"),
+        hq.alias("hq"), "body",
         F.col("doc").isNull().alias("__bad"),
     )
     n_bars = F.when(F.col("hq").isNotNull(), F.col("__size")).cast("int")
@@ -75,7 +73,7 @@ def parse_replies(replies: DataFrame, callback: str = CALLBACK) -> DataFrame:
                .otherwise(F.lit("ok")))
     return out.select("reply_id", "code", "fetched_at", outcome.alias("outcome"),
                       F.when(~F.col("__bad"), F.col("status")).alias("status"),
-                      "reply_code", n_bars.alias("n_bars"), "hq")
+                      "reply_code", n_bars.alias("n_bars"), "hq", "body")
 
 
 def history_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +81,7 @@ def history_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_jsonp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_replies(history_replies(spark, data_dir)).drop("hq")
+    return parse_replies(history_replies(spark, data_dir)).drop("hq", "body")
 
 
 def bar_elements(parsed: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def bar_elements(parsed: DataFrame) -> DataFrame:
     el = ok.select("reply_id", "code", "fetched_at", F.posexplode("hq").alias("bar_index", "el"))
     values = F.try_variant_get("el", "$", "array<string>")
     el = el.select("reply_id", "code", "fetched_at", F.col("bar_index").cast("int").alias("bar_index"),
-                   values.alias("v"))
+                   values.alias("v"), F.to_json("el").alias("content"))
     first = F.get(F.col("v"), 0)
     good_date = first.rlike(DATE_TEXT) & F.try_to_date(first, "yyyy-MM-dd").isNotNull()
     reason = (F.when(F.coalesce(F.size("v"), F.lit(0)) < 10, F.lit("short_bar"))
@@ -101,15 +99,16 @@ def bar_elements(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Bad replies (bar_index null) and unusable bars of ok replies, with the reason."""
+    """Bad replies (bar_index null) and unusable bars of ok replies, with the reason and the text kept aside."""
     bad = (parsed.where(F.col("outcome") == "bad_json")
-           .select("reply_id", F.lit(None).cast("int").alias("bar_index"), F.lit("bad_json").alias("reason")))
-    bars = bar_elements(parsed).where(F.col("reason").isNotNull()).select("reply_id", "bar_index", "reason")
+           .select("reply_id", F.lit(None).cast("int").alias("bar_index"), F.lit("bad_json").alias("reason"),
+                   F.col("body").alias("content")))
+    bars = bar_elements(parsed).where(F.col("reason").isNotNull()).select("reply_id", "bar_index", "reason", "content")
     return bad.unionByName(bars)
 
 
 def history_reply_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine(parse_replies(history_replies(spark, data_dir)))
+    return quarantine(parse_replies(history_replies(spark, data_dir))).drop("content")
 
 
 def typed_bars(elements: DataFrame) -> DataFrame:
@@ -166,14 +165,9 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "symbol_registry")
 
 
-def attach_exchange(bars: DataFrame, symbols: DataFrame, max_symbols: int = 1_000_000) -> DataFrame:
-    """Inner join on code: duplicate registry rows multiply bars, unregistered codes drop out.
-
-    The registry is reference data sized by the symbol universe; it is broadcast only after
-    its row count is checked against ``max_symbols``, otherwise Spark's own join choice applies.
-    """
-    right = bounded_broadcast(symbols.select("code", "exchange"), max_symbols)
-    return bars.join(right, "code", "inner")
+def attach_exchange(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Inner join on code: duplicate registry rows multiply bars, unregistered codes drop out."""
+    return bars.join(symbols.select("code", "exchange"), "code", "inner")
 
 
 def bars_with_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,10 +180,9 @@ def exchange_per_code(symbols: DataFrame) -> DataFrame:
     return symbols.groupBy("code").agg(F.min("exchange").alias("exchange"))
 
 
-def bars_one_exchange(bars: DataFrame, symbols: DataFrame, max_symbols: int = 1_000_000) -> DataFrame:
+def bars_one_exchange(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Every bar once, with its code's smallest exchange (null when unregistered)."""
-    right = bounded_broadcast(exchange_per_code(symbols), max_symbols)
-    return bars.join(right, "code", "left").select(*schemas.BAR_COLUMNS, "exchange")
+    return bars.join(exchange_per_code(symbols), "code", "left").select(*schemas.BAR_COLUMNS, "exchange")
 
 
 def bars_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +275,63 @@ def symbol_bar_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup(reg, bars, "code", "name", "trade_date", "names", "dates")
 
 
+def crossover_signals(bars: DataFrame) -> DataFrame:
+    """Days on which a symbol's mean of 5 closes crosses its mean of 20; equal means are passed over.
+
+    The means are compared as sums, so nothing is rounded before. A symbol's bars, one a day, are bounded.
+    """
+    days = Window.partitionBy("code").orderBy("trade_date")
+    last = lambda n: F.sum("close").over(days.rowsBetween(1 - n, 0))
+    means = bars.where("close IS NOT NULL").select("code", "trade_date", "close", last(5).alias("s5"), last(20).alias("s20"),
+                                                   F.row_number().over(days).alias("n")).where("n >= 20")
+    sided = means.withColumn("signal", F.when(F.col("s5") * 4 > F.col("s20"), "up").when(F.col("s5") * 4 < F.col("s20"), "down"))
+    crossed = (sided.where("signal IS NOT NULL").withColumn("before", F.lag("signal").over(days)).where("signal <> before"))
+    mean = lambda total, n: F.round(F.col(total) / F.lit(n).cast("decimal(2,0)"), 4).cast(schemas.PRICE)
+    return crossed.select("code", "trade_date", "signal", "close", mean("s5", 5).alias("ma5"), mean("s20", 20).alias("ma20"))
+
+
+def bar_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crossover_signals(stored_bars(spark, data_dir))
+
+
+def backfill_manifest(bars: DataFrame, template: str) -> DataFrame:
+    """One request per run of trading days that a symbol lacks after its first bar.
+
+    Trading days are those with any bar; they are numbered once, so a gap is a step over one in a
+    symbol's numbers. The list of days is as short as the calendar.
+    """
+    days = bars.select("trade_date").distinct().withColumn("n", F.row_number().over(Window.orderBy("trade_date")))
+    own = Window.partitionBy("code").orderBy("n")
+    held = bars.select("code", "trade_date").join(days, "trade_date").crossJoin(F.broadcast(days.agg(F.max("n").alias("last"))))
+    gaps = (held.withColumn("next", F.coalesce(F.lead("n").over(own), F.col("last") + 1)).where("next > n + 1")
+            .select("code", (F.col("n") + 1).alias("a"), (F.col("next") - 1).alias("b")))
+    found = (gaps.join(days.select(F.col("n").alias("a"), F.col("trade_date").alias("gap_start")), "a")
+             .join(days.select(F.col("n").alias("b"), F.col("trade_date").alias("gap_end")), "b"))
+    compact = lambda c: F.date_format(c, "yyyyMMdd")
+    return found.select("code", "gap_start", "gap_end", (F.col("b") - F.col("a") + 1).cast("bigint").alias("n_days"),
+                        fill_template(template, F.col("code"), compact("gap_start"), compact("gap_end")).alias("url"))
+
+
+def history_backfill_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill_manifest(stored_bars(spark, data_dir), HISTORY_URL_TEMPLATE)
+
+
+def reconcile(fetched: DataFrame, published: DataFrame) -> DataFrame:
+    """Bars found as history, as publications or both, and the columns in which they differ."""
+    columns = [c for c in schemas.BAR_COLUMNS if c not in ("code", "trade_date")]
+    side = lambda df, name: df.select("code", "trade_date", F.struct(*columns).alias(name))
+    both = side(fetched, "h").join(side(published, "s"), ["code", "trade_date"], "full")
+    unequal = F.array_compact(F.array(*[F.when(~F.col("h")[c].eqNullSafe(F.col("s")[c]), F.lit(c)) for c in columns]))
+    alone = F.when(F.col("s").isNull(), "history_only").when(F.col("h").isNull(), "stream_only")
+    return both.withColumn("differences", F.when(alone.isNull(), unequal)).select(
+        "code", "trade_date", F.coalesce(alone, F.when(F.size("differences") > 0, "differs").otherwise("same")).alias("status"),
+        "differences")
+
+
+def bar_route_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile(stored_bars(spark, data_dir), messages.latest_published_bars(spark, data_dir))
+
+
 BAR_TOPIC = "stock_bars"
 
 

@@ -121,18 +121,6 @@ BAR_TOPIC = "stock_bars"
 WHITE_SPACE = " \t\r\n\f\u000b"
 
 
-def json_object(text: Column) -> Column:
-    """The text parsed as a VARIANT when it is one JSON object, else null.
-
-    The text is parsed inside ``[...]``: trailing content after the object then fails the
-    parse instead of being ignored, and the single element must be an object.
-    """
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    first = F.get(elements, 0)
-    is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
-    return F.when((F.size(elements) == 1) & is_object, first)
-
-
 def decode_bar_messages(messages: DataFrame) -> DataFrame:
     """Typed bars from bar messages, plus ``is_object`` (false: not one JSON object).
 
@@ -140,10 +128,11 @@ def decode_bar_messages(messages: DataFrame) -> DataFrame:
     whole; a missing member gives null; trade_date is null unless a real yyyy-MM-dd date.
     """
     from tickweb import schemas
+    from tickweb.functions.json import json_object
     from tickweb.functions.numbers import decimal_text, whole_text
 
     doc = json_object(utf8_text("value"))
-    base = messages.select("topic", "partition", "offset", "timestamp", doc.alias("doc"))
+    base = messages.select("topic", "partition", "offset", "timestamp", "key", "value", doc.alias("doc"))
 
     def member(name: str) -> Column:
         return F.try_variant_get("doc", f"$.{name}", "string")
@@ -161,7 +150,7 @@ def decode_bar_messages(messages: DataFrame) -> DataFrame:
             cols[out] = decimal_text(m, schemas.AMOUNT)
         else:
             cols[out] = decimal_text(m, schemas.PRICE)
-    return base.select("topic", "partition", "offset", "timestamp",
+    return base.select("topic", "partition", "offset", "timestamp", "key", "value",
                        F.col("doc").isNotNull().alias("is_object"),
                        *[c.alias(name) for name, c in cols.items()])
 
@@ -176,6 +165,15 @@ def bar_messages_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.where(F.col("is_object")).select(*BAR_TABLE_COLUMNS)
 
 
+def latest_published_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar published last for each symbol and day."""
+    decoded = decode_bar_messages(bar_messages(spark, data_dir)).where("is_object AND code IS NOT NULL AND trade_date IS NOT NULL")
+    values = [c for c in BAR_TABLE_COLUMNS if c not in ("topic", "partition", "offset", "code", "trade_date")]
+    best = decoded.groupBy("code", "trade_date").agg(
+        F.max_by(F.struct(*values), F.struct("timestamp", "partition", "offset")).alias("b"))
+    return best.select("code", "trade_date", "b.*")
+
+
 # --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
 
 QUOTE_SESSION_TAG_DUCKDB_SQL = """

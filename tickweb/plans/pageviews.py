@@ -49,6 +49,21 @@ def identified(views: DataFrame) -> DataFrame:
     return views.where(F.trim(F.col("visitor_id")) != "")
 
 
+def weekly_retention(views: DataFrame) -> DataFrame:
+    """Visitors of each first week (from Monday) who have a view in each later week."""
+    real = F.when(F.col("day").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("day", "yyyy-MM-dd"))
+    weeks = identified(views).select("visitor_id", F.trunc(real, "week").alias("week")).where("week IS NOT NULL").distinct()
+    first = weeks.groupBy("visitor_id").agg(F.min("week").alias("cohort_week"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    counts = weeks.join(first, "visitor_id").groupBy("cohort_week", later).agg(F.count(F.lit(1)).alias("visitors"))
+    sizes = counts.where("weeks_later = 0").select("cohort_week", F.col("visitors").alias("cohort_size"))
+    return counts.join(sizes, "cohort_week").select("cohort_week", "weeks_later", "visitors", "cohort_size")
+
+
+def visitor_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_retention(validate_views(page_view_lines(spark, data_dir)))
+
+
 def daily_pv_counts(views: DataFrame) -> DataFrame:
     return views.groupBy("day").agg(F.count(F.lit(1)).alias("pv"))
 

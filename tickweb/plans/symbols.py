@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickweb.operators.relational import bounded_broadcast
 from tickweb.session import apply_job_settings
 from tickweb.sources.tables import read_table
 
@@ -82,11 +81,10 @@ def latest_page(pages: DataFrame) -> DataFrame:
     return pages.join(F.broadcast(top), "page_id", "left_semi")
 
 
-def new_registry_rows(pages: DataFrame, symbols: DataFrame, max_symbols: int = 1_000_000) -> DataFrame:
+def new_registry_rows(pages: DataFrame, symbols: DataFrame) -> DataFrame:
     """Codes of the latest page missing from the registry, with their first item's name and exchange."""
     items = fill_exchange(extract_items(decode_pages(latest_page(pages))))
-    known = bounded_broadcast(symbols.select("code").distinct(), max_symbols)
-    fresh = items.join(known, "code", "left_anti")
+    fresh = items.join(symbols.select("code"), "code", "left_anti")
     first = fresh.groupBy("code").agg(F.min_by(F.struct("name", "exchange"), F.col("pos")).alias("f"))
     return first.select("code", F.col("f.name").alias("name"), F.lit(1).alias("flag"),
                         F.lit(0).alias("fetched"), F.col("f.exchange").alias("exchange"))
@@ -147,7 +145,8 @@ def request_manifest(symbols: DataFrame, template: str, start: str, end: str) ->
 
 
 def history_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_manifest(registry(spark, data_dir), HISTORY_URL_TEMPLATE, HISTORY_START, "20240402")
+    known = read_table(spark, data_dir, "symbol_registry", ["code", "fetched"], where="fetched IN (0, 1)")
+    return request_manifest(known, HISTORY_URL_TEMPLATE, HISTORY_START, "20240402")
 
 
 def mark_fetched(symbols: DataFrame, replies: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ deduplicating shuffle narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweb import schemas
@@ -237,15 +237,13 @@ def pv_uv_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- wide-column cells --------------------------------------------------------------------
 
 def wide_cells(requests: DataFrame) -> DataFrame:
-    """Six cells per request in two families; on a key collision the latest request wins.
+    """Six cells per request in two families.
 
-    The row key is time_key, a hyphen and the line id, so distinct requests never collide;
-    copies of one line produce identical cells. ``max_by`` resolves any remaining
-    collision by (ts, line_id) with partial aggregation.
+    The row key is time_key, a hyphen and the line id, so cells of different requests never
+    collide. Copies of a line are removed before its cells are made.
     """
-    stacked = requests.select(
+    return one_per_line(requests).select(
         F.concat_ws("-", "time_key", F.col("line_id").cast("string")).alias("row_key"),
-        "ts", "line_id",
         F.inline(F.array(*[
             F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), value.alias("value"))
             for family, qualifier, value in [
@@ -257,14 +255,33 @@ def wide_cells(requests: DataFrame) -> DataFrame:
                 ("server", "ThreadCode", F.col("bytes").cast("string")),
             ]])),
     ).where(F.col("value").isNotNull())
-    return (stacked.groupBy("row_key", "family", "qualifier")
-            .agg(F.max_by("value", F.struct("ts", "line_id")).alias("value")))
 
 
 def access_log_wide_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_cells(parse_requests(access_lines(spark, data_dir, with_load_day=False)))
 
 
+def visits(requests: DataFrame) -> DataFrame:
+    """Visits per client address: a visit ends when the next request comes over 30 minutes later.
+
+    An address is followed through its distinct seconds, which no crawler can exceed, and its
+    requests are then joined to their visit by second.
+    """
+    slim = one_per_line(requests.select("line_id", "ip", "ts", "page"))
+    in_order = Window.partitionBy("ip").orderBy("ts")
+    fresh = F.coalesce(F.col("ts") - F.lag("ts").over(in_order) > F.expr("INTERVAL 30 MINUTES"), F.lit(True))
+    seconds = (slim.select("ip", "ts").distinct().withColumn("start", F.when(fresh, F.col("ts")))
+               .select("ip", "ts", F.last("start", ignorenulls=True).over(in_order).alias("visit_start")))
+    found = slim.join(seconds, ["ip", "ts"]).groupBy("ip", "visit_start").agg(
+        F.max("ts").alias("visit_end"), F.count(F.lit(1)).alias("requests"), F.count_distinct("page").alias("pages"))
+    return found.select("ip", "visit_start", "visit_end", "requests", "pages",
+                        F.timestamp_diff("SECOND", "visit_start", "visit_end").alias("duration_s"))
+
+
+def access_log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits(parse_requests(access_lines(spark, data_dir, with_load_day=False)))
+
+
 def hourly_status_profile(requests: DataFrame) -> DataFrame:
     """Valid requests per wall-clock hour of day and status class (2xx, 3xx, 4xx, 5xx, ...).
 
@@ -329,6 +346,42 @@ def load_access_log(spark: SparkSession, lines: DataFrame, table: str, table_pat
     return {"parsed": ok_obs.get["n"], "rejected": rej_obs.get["n"]}
 
 
+def text_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of raw log files in one directory per day: ``load_day`` and ``value``.
+
+    The day is the directory's name, without what stands before an equals sign (``day=20240101``).
+    """
+    day = F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1)
+    return spark.read.text(f"{folder.rstrip('/')}/*").select(day.alias("load_day"), "value")
+
+
+def load_text_logs(spark: SparkSession, folder: str, output: str, quarantine_dir: str) -> dict:
+    """Load raw log files into a request table partitioned by load_day, one row per valid line.
+
+    Text lines have no id, so equal ones are separate requests. Rejected lines are written unchanged
+    to a run-stamped folder. Returns the counts of both.
+    """
+    from pyspark.sql import Observation
+
+    rejected, parsed = Observation("rejected"), Observation("parsed")
+    classified = classify_lines(text_log_lines(spark, folder).withColumn("line_id", F.lit(None).cast("bigint")))
+    bad = classified.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"))
+    write_rejects(bad.observe(rejected, F.count(F.lit(1)).alias("n")), quarantine_dir)
+    good = classified.where(F.col("reason").isNull()).select(*[c for c in TABLE_COLUMNS if c != "line_id"])
+    good.observe(parsed, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").partitionBy("load_day").parquet(output)
+    return {"parsed": parsed.get["n"], "rejected": rejected.get["n"]}
+
+
+TEXT_TABLE = """load_day STRING, ip STRING, ident STRING, auth_user STRING, ts TIMESTAMP_NTZ, time_raw STRING, time_key STRING,
+  method STRING, page STRING, protocol STRING, status INT, bytes BIGINT"""
+
+
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``load_text_logs``; its load_day stays text."""
+    columns = [c.split()[0] for c in TEXT_TABLE.split(",")]
+    return spark.read.schema(TEXT_TABLE).parquet(path).select(*columns)
+
+
 def reload_day(spark: SparkSession, lines: DataFrame, table: str, day: str, quarantine_dir: str) -> None:
     """Replace partition ``day`` of the request table with that day's landed lines.
 

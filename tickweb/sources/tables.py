@@ -11,32 +11,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large table is read in many splits already and is returned unchanged. A small one
-    stored as a single row group would otherwise be parsed by one task, and Catalyst would
-    push expensive filters (regex, JSON parsing) below any repartition into that one scan
-    task. So a small input is spread round-robin and cut with a reliable checkpoint in the
-    shared checkpoint folder; later filters and projections then run in every partition.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    from tickweb.session import shared_dir
-
-    shared_dir(spark)
-    return df.repartition(cores).checkpoint(eager=True)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
-               where: Column | str | None = None, spread_small: bool = True) -> DataFrame:
+               where: Column | str | None = None) -> DataFrame:
     """Read one landed Parquet table.
 
     Raw tables are read with their declared schema (no inference). ``columns`` and
-    ``where`` are applied on the scan itself, so they reach Parquet as the read schema and
-    pushed filters before any spreading of a small input.
+    ``where`` reach Parquet as the read schema and pushed filters.
     """
     reader = spark.read
     schema = schemas.RAW_TABLES.get(name)
@@ -47,4 +27,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
         df = df.where(where)
     if columns:
         df = df.select(*columns)
-    return spread(df) if spread_small else df
+    return df

@@ -12,7 +12,6 @@ folder under the shared checkpoint folder and return the final output.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from tickweb.plans.pageviews import PV_UV_REPORT_DUCKDB_SQL, validate_views
 from tickweb.plans.weblogs import DAILY_IP_HITS_DUCKDB_SQL, classify_lines
 from tickweb.session import scratch_path, shared_dir
 from tickweb.streaming.sources import stream_messages, stream_table
-from tickweb.streaming.stores import PartitionedStore, VersionedStore, keep_latest
+from tickweb.streaming.stores import ChangeStore, VersionedStore, is_written, keep_latest
 
 
 def _trigger(writer, trigger: str | None):
@@ -139,11 +138,12 @@ def run_partition_audit(messages: DataFrame, root: str, checkpoint: str,
         # broker partitions, so it is collected and becomes a filter the Parquet scan of the
         # seen offsets can use to skip row groups outside the batch's ranges.
         ranges = keys.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-        try:
+        seen = None
+        if batch_id:
+            if not is_written(spark, f"{seen_root}/batch={batch_id - 1}"):
+                raise FileNotFoundError(f"the offsets seen before batch {batch_id} are missing in {seen_root}")
             seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_root)
                     .where(F.col("batch") < batch_id).drop("batch"))
-        except AnalysisException:
-            seen = None
         if seen is None or not ranges:
             fresh = keys
         else:
@@ -191,7 +191,7 @@ def run_bar_table(messages: DataFrame, table: str, table_path: str, quarantine:
     """Decode bar messages into an appended catalog table; undecodable ones to quarantine."""
     decoded = msg.decode_bar_messages(messages.dropDuplicates(msg.MESSAGE_KEY))
     good = decoded.where(F.col("is_object")).select(*msg.BAR_TABLE_COLUMNS)
-    bad = decoded.where(~F.col("is_object")).select("topic", "partition", "offset", "timestamp")
+    bad = decoded.where(~F.col("is_object")).select("topic", "partition", "offset", "timestamp", "key", "value")
     q1 = _trigger(good.writeStream.format("parquet").outputMode("append")
                   .option("path", table_path).option("checkpointLocation", f"{checkpoint}/table"), trigger).toTable(table)
     q2 = _trigger(bad.writeStream.format("parquet").outputMode("append")
@@ -216,19 +216,19 @@ BAR_STORE_SCHEMA = T.StructType(
        T.StructField("offset", T.LongType()), T.StructField("trade_date", T.DateType())])
 
 
+def bar_store(root: str) -> ChangeStore:
+    return ChangeStore(root, ["code", "trade_date"], ["timestamp", "partition", "offset"], BAR_STORE_SCHEMA)
+
+
 def run_bar_upsert(messages: DataFrame, store_root: str, checkpoint: str,
                    trigger: str | None = "5 minutes") -> StreamingQuery:
     """One current row per (code, trade_date); a later publication replaces an earlier one."""
-    store = PartitionedStore(store_root, ["code", "trade_date"], "trade_date",
-                             ["timestamp", "partition", "offset"], BAR_STORE_SCHEMA)
+    store = bar_store(store_root)
     decoded = (msg.decode_bar_messages(messages)
                .where(F.col("is_object") & F.col("code").isNotNull() & F.col("trade_date").isNotNull())
                .select(*[f.name for f in BAR_STORE_SCHEMA.fields]))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch)
-
-    writer = decoded.writeStream.foreachBatch(persisted(merge)).option("checkpointLocation", checkpoint)
+    writer = decoded.writeStream.foreachBatch(store.write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
@@ -236,15 +236,17 @@ def bar_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "bar_upsert")
     messages = stream_messages(spark, data_dir, ["bar_messages"], [msg.BAR_TOPIC])
     finish(run_bar_upsert(messages, f"{base}/store", f"{base}/checkpoint", trigger=None))
-    store = PartitionedStore(f"{base}/store", ["code", "trade_date"], "trade_date",
-                             ["timestamp", "partition", "offset"], BAR_STORE_SCHEMA)
-    return store.read(spark).select(*BAR_STORE_COLUMNS)
+    return bar_store(f"{base}/store").read(spark).select(*BAR_STORE_COLUMNS)
 
 
 # --- access-log and tracker lines ---------------------------------------------------------
 
 HITS_SCHEMA = T.StructType([T.StructField("ip", T.StringType()), T.StructField("hits", T.LongType()),
-                            T.StructField("batch", T.LongType()), T.StructField("day", T.StringType())])
+                            T.StructField("day", T.StringType())])
+
+
+def hits_store(root: str) -> ChangeStore:
+    return ChangeStore(root, ["day", "ip"], ["batch"], HITS_SCHEMA)
 
 
 def run_daily_ip_hits(lines: DataFrame, store_root: str, quarantine: str, checkpoint: str,
@@ -252,19 +254,14 @@ def run_daily_ip_hits(lines: DataFrame, store_root: str, quarantine: str, checkp
     """Hits per (day, ip) from a line stream, each valid line_id counted once.
 
     Redelivered lines are dropped by keyed streaming deduplication; the aggregation runs in
-    update mode and each batch's changed counts replace the stored ones for the days they
-    touch. Invalid lines go to a quarantine table.
+    update mode and each batch's changed counts take the place of the stored ones. Invalid lines go to a quarantine table.
     """
-    store = PartitionedStore(store_root, ["day", "ip"], "day", ["batch"], HITS_SCHEMA)
     c = classify_lines(lines)
     valid = (c.where(F.col("reason").isNull()).select("line_id", F.substring("time_key", 1, 8).alias("day"), "ip")
              .dropDuplicates(["line_id"]))
     counts = valid.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("hits"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch.withColumn("batch", F.lit(batch_id).cast("bigint")).select(*[f.name for f in HITS_SCHEMA]))
-
-    q1 = _trigger(counts.writeStream.outputMode("update").foreachBatch(persisted(merge))
+    q1 = _trigger(counts.writeStream.outputMode("update").foreachBatch(hits_store(store_root).write_batch)
                   .option("checkpointLocation", f"{checkpoint}/hits"), trigger).start()
     rejects = (c.where(F.col("reason").isNotNull()).dropDuplicates(["line_id"])
                .select("line_id", "load_day", F.col("value").alias("line"), "reason"))
@@ -277,12 +274,14 @@ def stream_daily_ip_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream_hits")
     lines = stream_table(spark, data_dir, "access_lines")
     finish(*run_daily_ip_hits(lines, f"{base}/store", f"{base}/quarantine", f"{base}/checkpoint", trigger=None))
-    store = PartitionedStore(f"{base}/store", ["day", "ip"], "day", ["batch"], HITS_SCHEMA)
-    return store.read(spark).select("day", "ip", "hits")
+    return hits_store(f"{base}/store").read(spark).select("day", "ip", "hits")
+
 
+PV_SCHEMA = T.StructType([T.StructField("n", T.LongType()), T.StructField("day", T.StringType())])
 
-PV_SCHEMA = T.StructType([T.StructField("n", T.LongType()), T.StructField("batch", T.LongType()),
-                          T.StructField("day", T.StringType())])
+
+def daily_store(root: str) -> ChangeStore:
+    return ChangeStore(root, ["day"], ["batch"], PV_SCHEMA)
 
 
 def run_pv_uv(lines: DataFrame, root: str, checkpoint: str,
@@ -297,19 +296,14 @@ def run_pv_uv(lines: DataFrame, root: str, checkpoint: str,
           .groupBy("day").agg(F.count(F.lit(1)).alias("n")))
     out = []
     for name, counts in (("pv", pv), ("uv", uv)):
-        store = PartitionedStore(f"{root}/{name}", ["day"], "day", ["batch"], PV_SCHEMA)
-
-        def merge(batch: DataFrame, batch_id: int, store=store) -> None:
-            store.merge(batch.withColumn("batch", F.lit(batch_id).cast("bigint")).select("n", "batch", "day"))
-
-        out.append(_trigger(counts.writeStream.outputMode("update").foreachBatch(persisted(merge))
+        out.append(_trigger(counts.writeStream.outputMode("update").foreachBatch(daily_store(f"{root}/{name}").write_batch)
                             .option("checkpointLocation", f"{checkpoint}/{name}"), trigger).start())
     return out[0], out[1]
 
 
 def read_pv_uv(spark: SparkSession, root: str) -> DataFrame:
-    pv = PartitionedStore(f"{root}/pv", ["day"], "day", ["batch"], PV_SCHEMA).read(spark)
-    uv = PartitionedStore(f"{root}/uv", ["day"], "day", ["batch"], PV_SCHEMA).read(spark)
+    pv = daily_store(f"{root}/pv").read(spark)
+    uv = daily_store(f"{root}/uv").read(spark)
     return (pv.select("day", F.col("n").alias("pv"))
             .join(uv.select("day", F.col("n").alias("uv")), "day", "left")
             .select("day", "pv", F.nullif(F.col("uv"), F.lit(0)).alias("uv")))

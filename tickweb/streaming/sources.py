@@ -10,11 +10,11 @@ from tickweb import schemas
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed Parquet table read as a file stream (new files are picked up as they land)."""
-    reader = (spark.readStream.schema(schemas.RAW_TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schemas.RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # The braces make the path a pattern, which stands for one file as well as for a folder of part files.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
 def stream_files(spark: SparkSession, path: str, schema, fmt: str = "parquet",
@@ -51,8 +51,8 @@ def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Text files landing under ``path``, one row per line."""
+    """Text files landing under ``path``: ``line STRING``, one row per line."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return reader.load(path).withColumnRenamed("value", "line")

@@ -5,28 +5,33 @@ batch reads version ``id - 1`` and writes version ``id`` (overwriting it on repl
 replayed batch produces the same snapshot. It suits small keyed tables such as the latest
 quote per symbol.
 
-``PartitionedStore`` keeps one current row per key in a Parquet table partitioned by a
-column that batches touch sparsely (a day). A batch reads only the partitions it touches,
-merges by a priority, and replaces just those partitions. Replaying the same batch merges
-the same rows again and leaves the table unchanged.
+``ChangeStore`` keeps the changed rows of every batch in a folder of its own, written by as
+many tasks as the batch has; a replayed batch replaces its folder. Reading takes the row of the
+greatest priority per key. ``compact`` writes the current rows to a new store, so nothing that
+is being read is ever overwritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+SNAPSHOTS_KEPT = 3
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+
+def _path(spark: SparkSession, path: str):
+    """The file system of a path and the path in it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended."""
+    files, found = _path(spark, f"{path}/_SUCCESS")
+    return files.exists(found)
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], priority: Sequence[str]) -> DataFrame:
@@ -39,54 +44,64 @@ def keep_latest(df: DataFrame, keys: Sequence[str], priority: Sequence[str]) ->
 class VersionedStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.made: set[int] = set()
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
     def read_version(self, spark: SparkSession, version: int) -> DataFrame | None:
-        return _read_or_none(spark, self.version_path(version)) if version >= 0 else None
+        """The snapshot before the first batch is None; any other must be there."""
+        if version < 0:
+            return None
+        if not is_written(spark, self.version_path(version)):
+            raise FileNotFoundError(f"snapshot {version} of {self.root} is missing or incomplete")
+        return spark.read.parquet(self.version_path(version))
 
     def write_version(self, df: DataFrame, version: int) -> None:
+        """Write a snapshot. Of those written since this store was opened, only the last few are kept."""
+        spark = df.sparkSession
         df.write.mode("overwrite").parquet(self.version_path(version))
+        self.made.add(version)
+        for old in [v for v in self.made if v <= version - SNAPSHOTS_KEPT]:
+            files, path = _path(spark, self.version_path(old))
+            files.delete(path, True)
+            self.made.remove(old)
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest snapshot (the version column is dropped)."""
-        all_versions = spark.read.parquet(self.root)
-        newest = all_versions.agg(F.max("version").alias("version"))
-        return all_versions.join(F.broadcast(newest), "version", "left_semi").drop("version")
-
-
-class PartitionedStore:
-    def __init__(self, root: str, keys: Sequence[str], partition_col: str, priority: Sequence[str],
-                 schema: StructType):
+        """The newest complete snapshot; no other is opened."""
+        files, root = _path(spark, self.root)
+        names = [s.getPath().getName() for s in files.listStatus(root)]
+        versions = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
+        newest = next((v for v in versions if is_written(spark, self.version_path(v))), None)
+        if newest is None:
+            raise FileNotFoundError(f"{self.root} holds no complete snapshot")
+        return spark.read.parquet(self.version_path(newest))
+
+
+class ChangeStore:
+    def __init__(self, root: str, keys: Sequence[str], priority: Sequence[str], schema: StructType):
         self.root = root.rstrip("/")
+        self.keys, self.priority = list(keys), list(priority)
         self.schema = schema
-        self.keys = list(keys)
-        self.partition_col = partition_col
-        self.priority = list(priority)
-
-    def merge(self, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        from tickweb.session import shared_dir
-
-        shared_dir(spark)
-        # The partitions a batch touches are few (a batch spans a few days), so their
-        # values are collected to prune the read of the existing table.
-        touched = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
-        if not touched:
-            return
-        current = _read_or_none(spark, self.root, self.schema)
-        rows = batch
-        if current is not None:
-            existing = current.where(F.col(self.partition_col).isin(touched)).select(*batch.columns)
-            rows = existing.unionByName(batch)
-        merged = keep_latest(rows, self.keys, self.priority).checkpoint(eager=True)
-        # Cluster by the partition column so each touched partition is written by one task
-        # (one file per partition and batch) instead of one file per task and partition.
-        (merged.repartition(self.partition_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.root))
+
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        changes.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table; partition values keep their declared types (no inference)."""
-        return spark.read.schema(self.schema).parquet(self.root)
+        """The current row of every key, as of the batches whose write has ended; none before the first."""
+        files, root = _path(spark, self.root)
+        names = [s.getPath().getName() for s in files.listStatus(root)] if files.exists(root) else []
+        done = [f"{self.root}/{n}" for n in names if n.startswith("batch=") and is_written(spark, f"{self.root}/{n}")]
+        if not done:
+            return spark.createDataFrame([], self.schema)
+        written = StructType([*self.schema.fields]).add("batch", LongType())
+        rows = spark.read.schema(written).option("basePath", self.root).parquet(*done)
+        return keep_latest(rows, self.keys, self.priority).select(*self.schema.names)
+
+    def compact(self, spark: SparkSession, root: str, batch_id: int) -> ChangeStore:
+        """A new store at ``root`` that begins with the current rows, as the changes of ``batch_id``."""
+        if root.rstrip("/") == self.root:
+            raise ValueError("a store is compacted into another folder")
+        new = ChangeStore(root, self.keys, self.priority, self.schema)
+        new.write_batch(self.read(spark), batch_id)
+        return new
