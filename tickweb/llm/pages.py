@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGES_PER_PART = 400
+HOSTS_SENT = 500_000     # hosts of several parts that may be sent to every task; more are joined by a shuffle
 FEWEST_PAGES = 10        # distinct pages needed to tell template text by repetition
 TEMPLATE_SHARE = 0.8     # of the distinct pages that must hold it
 LONG = 8                 # words of a repeated substring, a power of two
@@ -153,8 +154,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     blocks = F.pandas_udf(lambda html: html.map(text_blocks), "array<string>")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     own = pages.select(F.col(id_col), F.col(url_col), host.alias("__host"), F.col(html_col).alias("__html"))
-    parts = own.groupBy("__host").agg(F.ceil(F.count("*") / PAGES_PER_PART).alias("__parts"))
-    dealt = own.join(parts, "__host").withColumn("__part", F.pmod(F.xxhash64(id_col, "__html"), "__parts"))
+    # Only hosts of several parts need their number, so the pages need no shuffle of their own to get it.
+    parts = own.groupBy("__host").agg(F.ceil(F.count("*") / PAGES_PER_PART).alias("__parts")).where("__parts > 1")
+    large = F.broadcast(parts) if parts.limit(HOSTS_SENT + 1).count() <= HOSTS_SENT else parts
+    dealt = own.join(large, "__host", "left").withColumn(
+        "__part", F.pmod(F.xxhash64(id_col, "__html"), F.coalesce("__parts", F.lit(1))))
 
     def clean(group: pd.DataFrame) -> pd.DataFrame:
         texts = without_template([list(b) for b in group["__blocks"]])
