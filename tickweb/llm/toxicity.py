@@ -3,7 +3,7 @@
 Two words are alike as far as they share subsequences of three characters; each counts less the more
 characters lie in its gaps. So an insult with characters between its letters stays close to the plain
 one. A sentence is as close to a landmark as its closest word. The landmarks are words that toxic
-documents hold far more often than others, and some common ones; by the Nyström method a sentence's
+documents hold far more often than others; by the Nyström method a sentence's
 likeness to them becomes a vector in which the kernel is an inner product, and the machine is linear.
 A document scores as its worst sentence.
 """
@@ -26,8 +26,9 @@ from tickweb.llm.quality import labelled_sample
 DOCS_PER_CLASS = 1500          # labelled documents taken for training, of each class
 SENTENCES_PER_CLASS = 4000     # labelled sentences taken for training, of each class
 CANDIDATES = 400               # telling words that mark a sentence as toxic
-TELLING, COMMON = 48, 16       # landmarks of each sort
-LIKE = 0.5                     # landmarks are less alike than this
+LANDMARKS = 48
+LEAST_LIKE = 0.06              # words less like every landmark count as unlike
+ALIKE = 0.5                    # landmarks are less alike than this
 FEWEST_SENTENCES = 4           # sentences of toxic documents that must hold a telling word
 GAP, DECAY = 3, 0.75           # largest step between two characters; weight of each character in a gap
 POWER = 2                      # of the likeness; a power of a kernel is a kernel, and sets close words apart
@@ -100,6 +101,7 @@ class Sentences:
     def __init__(self, kernel: StringKernel):
         self.kernel, self.known = kernel, {}
         self.rows, self.ends = np.zeros((0, len(kernel.landmarks)), np.float32), np.zeros(0, bool)
+        self.like = np.zeros(0, bool)  # whether a word is like any landmark
 
     def learn(self, texts: list[list[str]]) -> None:
         new = list(dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(texts))))
@@ -108,15 +110,20 @@ class Sentences:
             new = list(dict.fromkeys(chain.from_iterable(texts)))
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.rows = np.concatenate([self.rows, self.kernel.likeness(new)])
+            rows = self.kernel.likeness(new)
+            self.rows, self.like = np.concatenate([self.rows, rows]), np.concatenate([self.like, rows.max(1) >= LEAST_LIKE])
             self.ends = np.concatenate([self.ends, np.fromiter((w[-1] in ".!?" for w in new), bool, len(new))])
 
     def of(self, words: list[str]) -> np.ndarray:
-        if not words:
-            return np.zeros((1, self.rows.shape[1]), np.float32)
+        """A row for each sentence with a word like any landmark, and a row of zeros for the others."""
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        starts = np.concatenate([[0], np.flatnonzero(self.ends[at[:-1]]) + 1])
-        return np.maximum.reduceat(self.rows[at], starts)
+        nothing = np.zeros((1, self.rows.shape[1]), np.float32)
+        like = np.flatnonzero(self.like[at])
+        if not len(like):
+            return nothing
+        sentence = np.cumsum(self.ends[at])[like] - self.ends[at[like]]
+        starts = np.flatnonzero(np.concatenate([[True], sentence[1:] != sentence[:-1]]))
+        return np.concatenate([nothing, np.maximum.reduceat(self.rows[at[like]], starts)])
 
 
 def in_batches(texts: pd.Series, characters: int = 1_000_000) -> Iterator[list[list[str]]]:
@@ -201,7 +208,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
     odds = F.log((F.col("toxic") + 0.5) / sizes.get(1, 1)) - F.log((F.col("other") + 0.5) / sizes.get(0, 1))
     telling = held.where(F.col("toxic") >= FEWEST_SENTENCES).where(odds > math.log(4)).orderBy((odds * F.sqrt("toxic")).desc(), "word")
     telling = [r.word for r in telling.limit(CANDIDATES).collect()]
-    common = [r.word for r in held.where(~F.col("word").isin(telling)).orderBy(F.desc("other"), "word").limit(COMMON).collect()]
     if not telling:
         said.unpersist()
         return ToxicityModel()
@@ -210,7 +216,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
     toxic, other = pick(each.where("label = 1").where(holds)), pick(each.where("label = 0"))
     said.unpersist()
 
-    model = ToxicityModel(StringKernel(different(telling, TELLING) + common))
+    model = ToxicityModel(StringKernel(different(telling, LANDMARKS)))
     reader = Sentences(model.kernel)
     # The same insults with characters put between their letters.
     hidden = [with_inserted(w, mark) for w in telling for mark in ("x", "e")]
@@ -231,7 +237,7 @@ def different(words: list[str], most: int) -> list[str]:
     """The first ``most`` words that are not much like an earlier one."""
     alike, chosen = StringKernel(words).likeness(words), []
     for i in range(len(words)):
-        if len(chosen) < most and not (alike[i, chosen] >= LIKE).any():
+        if len(chosen) < most and not (alike[i, chosen] >= ALIKE).any():
             chosen.append(i)
     return [words[i] for i in chosen]
 
