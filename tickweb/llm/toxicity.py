@@ -5,7 +5,8 @@ characters lie in its gaps. So an insult with characters between its letters sta
 one. A sentence is as close to a landmark as its closest word. The landmarks are words that toxic
 documents hold far more often than others; by the Nyström method a sentence's
 likeness to them becomes a vector in which the kernel is an inner product, and the machine is linear.
-A document scores as its worst sentence.
+A document scores as the mean of its three worst words, each read as a sentence: one word that happens to
+look like an insult is not enough.
 """
 
 from __future__ import annotations
@@ -32,12 +33,14 @@ ALIKE = 0.5                    # landmarks are less alike than this
 FEWEST_SENTENCES = 4           # sentences of toxic documents that must hold a telling word
 GAP, DECAY = 3, 0.75           # largest step between two characters; weight of each character in a gap
 POWER = 2                      # of the likeness; a power of a kernel is a kernel, and sets close words apart
-LETTERS = 40                   # character classes: a-z, and the rest by remainder
+LETTERS = 41                   # character classes: a-z, the rest by remainder, and the start of a word
+WORST_WORDS = 3                # words that a document is judged by
 WORDS_KEPT = 300_000
 SPACED = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_](?!\S)")
 EDGES = " .,;:!?\"'()[]{}*#$%&|<>-_"
+START = "\1"                   # stands before each word, so that stems count more than endings
 STEPS = [(i, j, DECAY ** (i + j - 2)) for i in range(1, GAP + 1) for j in range(1, GAP + 1)]
-CLASSES = np.array([0 if b == 0 else b - 96 if 97 <= b <= 122 else 27 + b % 13 for b in range(256)], np.int64)
+CLASSES = np.array([0 if b == 0 else LETTERS - 1 if b == ord(START) else b - 96 if 97 <= b <= 122 else 27 + b % 13 for b in range(256)], np.int64)
 
 
 def tokens(text: str | None) -> list[str]:
@@ -52,7 +55,7 @@ def letters(word: str) -> str:
 
 def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row, code and weight of every gapped subsequence of three characters, scaled to its word."""
-    data = [letters(w).encode("latin-1", "replace") for w in words]
+    data = [(START + letters(w)).encode("latin-1", "replace") for w in words]
     lengths = np.fromiter(map(len, data), np.int64, len(data))
     for size in np.unique(np.maximum(8, 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(int))).tolist():
         rows = np.flatnonzero((lengths <= size) & (lengths > (size // 2 if size > 8 else 2)))
@@ -125,6 +128,11 @@ class Sentences:
         starts = np.flatnonzero(np.concatenate([[True], sentence[1:] != sentence[:-1]]))
         return np.concatenate([nothing, np.maximum.reduceat(self.rows[at[like]], starts)])
 
+    def words(self, words: list[str]) -> np.ndarray:
+        """A row for each word that is like any landmark."""
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return self.rows[at[self.like[at]]]
+
 
 def in_batches(texts: pd.Series, characters: int = 1_000_000) -> Iterator[list[list[str]]]:
     waiting, size = [], 0
@@ -180,9 +188,12 @@ class ToxicityModel:
         self.weights, self.bias = whiten @ found[:-1], float(found[-1])
         return self
 
-    def worst(self, sentences: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = sentences @ self.weights + self.bias
-        return float(margins.max()), sentences[int(margins.argmax())]
+    def worst(self, words: np.ndarray) -> tuple[float, np.ndarray]:
+        """Margin and mean likeness of the worst words; where there are fewer, the others are like nothing."""
+        margins = words @ self.weights
+        worst = np.argsort(-margins, kind="stable")[:WORST_WORDS]
+        likeness = words[worst[margins[worst] > 0]].sum(0) / WORST_WORDS
+        return float(likeness @ self.weights + self.bias), likeness
 
 
 def with_inserted(word: str, mark: str) -> str:
@@ -194,7 +205,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
 
     Labels are of documents. The sentences of a toxic one that hold a telling word are taken as toxic,
     and all sentences of the others as harmless. The machine is then fitted again with the worst
-    sentence of each document, which is what scores it.
+    words of each document, which are what scores it.
     """
     sample = labelled_sample(docs.select(id_col, F.col(text_col).alias("__text")), labels, label, DOCS_PER_CLASS, id_col)
     split = F.pandas_udf(lambda texts: texts.map(tokens), "array<string>")
@@ -225,7 +236,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
     x = np.stack([reader.of(t).max(0) for t in texts])
     y = np.where(np.arange(len(texts)) < len(toxic) + len(hidden), 1.0, -1.0)
     model.fit(x, y)
-    worst = sample.select(id_col, "label", worst_sentence(docs, model)("__text").alias("w")).select(id_col, "label", "w.*").collect()
+    worst = sample.select(id_col, "label", worst_words(docs, model)("__text").alias("w")).select(id_col, "label", "w.*").collect()
     worst.sort(key=lambda r: (r[0], r.label))
     found, toxic_doc = np.array([r.likeness for r in worst]), np.array([r.label == 1 for r in worst])
     model.fit(np.vstack([x, found]), np.concatenate([y, np.where(toxic_doc, 1.0, -1.0)]))
@@ -242,8 +253,8 @@ def different(words: list[str], most: int) -> list[str]:
     return [words[i] for i in chosen]
 
 
-def worst_sentence(docs: DataFrame, model: ToxicityModel):
-    """A column function from a text to ``struct<margin double, likeness array<double>>`` of its worst sentence."""
+def worst_words(docs: DataFrame, model: ToxicityModel):
+    """A column function from a text to ``struct<margin double, likeness array<double>>`` of its worst words."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -252,16 +263,16 @@ def worst_sentence(docs: DataFrame, model: ToxicityModel):
             found = []
             for some in in_batches(texts):
                 reader.learn(some)
-                found += [sent.value.worst(reader.of(words)) for words in some]
+                found += [sent.value.worst(reader.words(words)) for words in some]
             yield pd.DataFrame({"margin": [m for m, _ in found], "likeness": [v.astype(float) for _, v in found]})
 
     return F.pandas_udf(read, "margin double, likeness array<double>")
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Column:
-    """A column with the chance, 0 to 1, that a document is toxic. Null and empty texts are one empty sentence."""
+    """A column with the chance, 0 to 1, that a document is toxic. Null and empty texts have no words."""
     if model.kernel is None:
         return F.lit(0.0)
     slope, offset = model.curve
-    margin = worst_sentence(docs, model)(F.col(text_col))["margin"]
+    margin = worst_words(docs, model)(F.col(text_col))["margin"]
     return 1 / (1 + F.exp(-(margin * slope + offset)))
