@@ -19,7 +19,8 @@ from tickweb.llm.text import ALNUM_WORD, lower_ascii
 
 WORD = re.compile(ALNUM_WORD)
 TAG = "spdx license identifier"
-TAGGED = re.compile(r"(?ai)spdx[^a-z0-9]+license[^a-z0-9]+identifier[^a-z0-9(\n]*([^\n]*)")
+TAGGED = re.compile(r"(?ai)spdx[^a-z0-9]+license[^a-z0-9]+identifier[^a-z0-9(\n]*")
+TERM = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 
 # Phrases whose places are counted, and the label of each.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -35,7 +36,6 @@ FREEDOM = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "publi
            "reserved": 0.0}
 UNKNOWN = 0.5
 BINDS = {"or": 1, "and": 2, "with": 3}
-MOST_TERMS = 1000  # of one expression; a longer one is not an expression
 
 
 def freedom(label: str) -> float:
@@ -58,9 +58,6 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
     ``with`` adds an exception that eases its licence by half of what it withholds. The expression ends
     where no operator follows an operand.
     """
-    terms = re.findall(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*", expression)[:MOST_TERMS + 1]
-    if len(terms) > MOST_TERMS:
-        return None
     values: list[float] = []
     pending: list[str] = []
     names: list[str] = []
@@ -70,8 +67,8 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
         values.append(max(left, right) if operator == "or" else min(left, right) if operator == "and" else left + (1 - left) / 2)
 
     operand = True  # whether an operand is due
-    for term in terms:
-        word = term.lower()
+    for term in TERM.finditer(expression):
+        word = term[0].lower()
         if operand:
             if word == "(":
                 pending.append(word)
@@ -100,6 +97,13 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
     return names, values[0]
 
 
+def expressions(text: str) -> Iterator[str]:
+    """What follows each identifier tag, up to the next tag or the end of the line."""
+    tags = [m.span() for m in TAGGED.finditer(text)]
+    for (_, start), (end, _) in zip(tags, [*tags[1:], (len(text), 0)]):
+        yield text[start:end].partition("\n")[0]
+
+
 def scan(text: str | None, phrases: ahocorasick.Automaton) -> dict:
     """Words, places of base phrases, labels and score of one text."""
     words = WORD.findall(lower_ascii(text or ""))
@@ -114,7 +118,7 @@ def scan(text: str | None, phrases: ahocorasick.Automaton) -> dict:
         else:
             labels.add(NOTICES[phrase])
     if tagged:
-        for found in filter(None, (evaluate(m[1]) for m in TAGGED.finditer(text))):
+        for found in filter(None, map(evaluate, expressions(text))):
             labels.update(found[0])
             scores.append(found[1])
     named = base | labels if not scores else base
