@@ -25,7 +25,12 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# What may stand between two lines of a key: white space, line breaks written as \n in JSON and source code,
+# and the quotes between strings that are put together.
+BREAK = r"""(?:\s|\\+[nrt]?|["'][\s+,]*["'])"""
+BREAKS = re.compile(f"{BREAK}+")
+PEM = re.compile(rf"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=]|{BREAK})++)-----END \1-----")
+LINE = re.compile(rf"{BREAK}*+([A-Za-z0-9+/]+)")
 # DER sequences start with 0x30: 'M' in base64. OpenSSH keys start with their name.
 BARE_BASE64 = re.compile(r"(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{30,}={0,2}")
 HEX_DER = re.compile(r"30[0-9A-Fa-f]{62,}")
@@ -77,6 +82,48 @@ def is_private_key(data: bytes) -> bool:
     return len(tags) >= 6 and set(tags) == {integers} or tags[:2] == [integers, octets] and len(tags) > 2
 
 
+def key_size(data: bytes) -> int | None:
+    """Bytes of the key that ``data`` begins, 0 if it begins none, None if that takes more of it to tell."""
+    if data.startswith(OPENSSH):
+        at, fields = len(OPENSSH), 3  # cipher, key derivation and its options
+        while fields:
+            if at + 4 > len(data):
+                return None
+            at, fields = at + 4 + int.from_bytes(data[at:at + 4], "big"), fields - 1
+        fields = int.from_bytes(data[at:at + 4], "big") + 1  # the public keys and the private part
+        at += 4
+        while fields:
+            if at + 4 > len(data):
+                return None
+            at, fields = at + 4 + int.from_bytes(data[at:at + 4], "big"), fields - 1
+        return at
+    length, size = data[1], data[1] & 0x7F
+    if length < 0x80:
+        return 2 + length
+    return 2 + size + int.from_bytes(data[2:2 + size], "big") if 1 <= size <= 4 and data[2 + size] in (0x02, 0x30) else 0
+
+
+def wrapped_key(text: str, start: int) -> int | None:
+    """End of the private key that begins at ``start`` and runs over several lines; its own lengths say where it ends."""
+    lines, count, needed, at = [], 0, None, start
+    while needed is None or count < needed:
+        line = LINE.match(text, at)
+        if not line:
+            return None
+        lines.append(line[1])
+        count, at = count + len(line[1]), line.end()
+        if needed is None:
+            joined = "".join(lines)
+            size = key_size(base64.b64decode(joined[:len(joined) & ~3]))
+            if size is not None:
+                needed = -(-size * 4 // 3)
+                if not size or needed > len(text) - start:
+                    return None
+    if count != needed or not is_private_key(decoded("".join(lines)) or b""):
+        return None
+    return at + len(re.compile("={0,2}").match(text, at)[0])
+
+
 def decoded(text: str, urlsafe: bool = False) -> bytes | None:
     text = "".join(text.split()).rstrip("=")
     try:
@@ -108,10 +155,14 @@ def confirmed(text: str) -> list[Span]:
     """Spans of private keys and signed tokens that parse."""
     spans = []
     if "-----BEGIN " in text:
-        spans += [(m.start(), m.end(), "key") for m in PEM.finditer(text) if is_private_key(decoded(m[2]) or b"")]
+        spans += [(m.start(), m.end(), "key") for m in PEM.finditer(text) if is_private_key(decoded(BREAKS.sub("", m[2])) or b"")]
     inside = lambda at: any(a <= at < b for a, b, _ in spans)
     for m in BARE_BASE64.finditer(text):
-        if not inside(m.start()) and is_private_key(decoded(m.group()) or b""):
+        if inside(m.start()):
+            continue
+        if end := wrapped_key(text, m.start()):
+            spans.append((m.start(), end, "key"))
+        elif is_private_key(decoded(m.group()) or b""):
             spans.append((m.start(), m.end(), "key"))
     for m in HEX_DER.finditer(text):
         digits = m.group()
