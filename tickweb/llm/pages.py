@@ -38,6 +38,18 @@ ASIDE_NAMES = re.compile(
     r"share|sharing|social|related|recommended|widget|pagination|pager|skip-link)(?![a-z])")
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 MAIN_TAGS = {"article", "main"}
+# Elements whose closing tag may be left out: what each opening tag closes, unless one of the others was opened since.
+CELLS, ROWS = {"td", "th"}, {"tr", "td", "th"}
+HOLDERS = {"ul", "ol", "menu", "dl", "table", "td", "th", "caption", "button", "object", "template", "select", "nav", "article", "section",
+           "aside", "main", "header", "footer", "form", "blockquote", "fieldset", "figure", "details", "dialog"}
+IMPLIED = {"li": ({"li"}, HOLDERS), "dt": ({"dt", "dd"}, HOLDERS), "dd": ({"dt", "dd"}, HOLDERS),
+           "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+           "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": (ROWS, {"table"}),
+           **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", *ROWS}, {"table"}))}
+ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "dt", "dd", "fieldset", "figcaption", "figure",
+                  "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre",
+                  "section", "table", "ul"}
+PARAGRAPH_HOLDERS = {"button", "caption", "object", "table", "td", "template", "th"}
 
 
 class Blocks(HTMLParser):
@@ -48,6 +60,7 @@ class Blocks(HTMLParser):
         self.found: list[tuple[bool, str]] = []
         self.text: list[str] = []
         self.open: list[tuple[str, bool, bool]] = []  # tag, set aside, article
+        self.places: dict[str, list[int]] = {}        # of each tag in ``open``
 
     def end_block(self) -> None:
         if self.text:
@@ -58,11 +71,31 @@ class Blocks(HTMLParser):
     def inside(self, what: int) -> bool:
         return bool(self.open) and self.open[-1][what]
 
+    def last(self, tags: set[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
+
+    def close_implied(self, tag: str) -> None:
+        """Closes what ends where ``tag`` begins."""
+        if tag in ENDS_PARAGRAPH and (place := self.last({"p"})) > self.last(PARAGRAPH_HOLDERS):
+            self.close_from(place)
+        if tag in IMPLIED:
+            ended, holders = IMPLIED[tag]
+            # The outermost of them goes: a row takes its cells with it.
+            held = self.last(holders - ended)
+            first = [p for t in ended for p in self.places.get(t, [])[-1:] if p > held]
+            if first:
+                self.close_from(min(first))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
         if tag not in INLINE_TAGS:
             self.end_block()
+            self.close_implied(tag)
         if tag in VOID_TAGS:
             return
         named = dict(attrs)
@@ -70,6 +103,7 @@ class Blocks(HTMLParser):
                  or "hidden" in named or named.get("aria-hidden") == "true"
                  or tag not in ("html", "body", *MAIN_TAGS) and bool(ASIDE_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
                  or tag == "article" and bool(re.search(r"(?i)comment|reply", named.get("class") or "")))
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, self.inside(1) or aside, self.inside(2) or tag in MAIN_TAGS))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,10 +112,8 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self.end_block()
-        for i in range(len(self.open) - 1, max(len(self.open) - 200, 0) - 1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.places.get(tag):
+            self.close_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.inside(1):
