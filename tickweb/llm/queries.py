@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweb.llm import (
-    bpe, decontaminate, licenses, pages, passages, quality, rules, secrets, simhash, toxicity)
+    bpe, decontaminate, languages, licenses, pages, passages, quality, rules, secrets, simhash, toxicity)
 from tickweb.sources.tables import table_path
 
 
@@ -90,3 +90,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share."""
     return passages.shared_passages(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out of training."""
+    docs, held_out = table(spark, data_dir, "documents"), quality.in_fold("doc_id", 4, 2)
+    model = languages.train_languages(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), languages.language(docs, model).alias("found")).select(
+        "doc_id", "held_out", "found.*")
