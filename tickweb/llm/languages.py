@@ -95,7 +95,8 @@ def train_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, id_
     known = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
     share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    drawn = known.join(share, "lang").where(F.col("draw") / float(1 << 64) + 0.5 < F.col("share"))
+    # One row per language, far smaller than the profiles that every task gets anyway.
+    drawn = known.join(F.broadcast(share), "lang").where(F.col("draw") / float(1 << 64) + 0.5 < F.col("share"))
 
     def bundles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectors, sums = RunVectors(), {}
