@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import canon, duckdb_rows
 from tickweb.plans import documents, history, messages, pageviews, scores, symbols, weblogs
 from tickweb.streaming import jobs as streams
+from tickweb.streaming import quote_bars
 
 CASES = [
     (weblogs.daily_ip_hits, weblogs.DAILY_IP_HITS_DUCKDB_SQL),
@@ -53,6 +54,8 @@ CASES = [
     (symbols.history_request_manifest, symbols.HISTORY_REQUEST_MANIFEST_DUCKDB_SQL),
     (documents.line_length_udf, documents.LINE_LENGTH_DUCKDB_SQL),
     (streams.message_partition_audit, streams.MESSAGE_PARTITION_AUDIT_DUCKDB_SQL),
+    (quote_bars.quote_minute_bars, quote_bars.QUOTE_MINUTE_BARS_DUCKDB_SQL),
+    (quote_bars.quote_close_check, quote_bars.QUOTE_CLOSE_CHECK_DUCKDB_SQL),
     (streams.stream_daily_ip_hits, streams.STREAM_DAILY_IP_HITS_DUCKDB_SQL),
     (streams.stream_pv_uv, streams.STREAM_PV_UV_DUCKDB_SQL),
     (history.bar_daily_returns, history.BAR_DAILY_RETURNS_DUCKDB_SQL),

@@ -46,7 +46,7 @@ def test_quote_store_keeps_latest_by_publish_time(spark, tmp_dir):
     write_batch(spark, [quote("sz1", "old", 2, 5), quote("sz2", "y", 3, 2)], f"{src}/f2")
     jobs.finish(jobs.run_quote_store(stream_files(spark, src + "/*", schemas.MESSAGES, max_files_per_trigger=1),
                                      store, ck, trigger=None))
-    got = {r.symbol: r.fields for r in jobs.VersionedStore(store).latest(spark).collect()}
+    got = {r.symbol: r.fields for r in jobs.quote_store(store).read(spark).collect()}
     assert got == {"sz1": ["new"], "sz2": ["y"]}
 
 
@@ -130,8 +130,8 @@ def test_change_store_survives_replay_and_broken_writes(spark, tmp_dir):
     store.write_batch(rows((1, "a"), (1, "b")), 0)
     for _ in range(2):
         store.write_batch(rows((5, "a")), 1)
-    rows((9, "a")).write.parquet(f"{store.root}/batch=2")
-    os.remove(f"{store.root}/batch=2/_SUCCESS")  # as if the write had stopped half-way
+    rows((9, "a")).withColumn("batch", F.lit(2)).write.parquet(store.folder(2, 2))
+    os.remove(f"{store.folder(2, 2)}/_SUCCESS")  # as if the write had stopped half-way
     assert sorted(map(tuple, store.read(spark).collect())) == [(1, "b"), (5, "a")]
     moved = store.compact(spark, os.path.join(tmp_dir, "t"), 1)
     assert sorted(map(tuple, moved.read(spark).collect())) == [(1, "b"), (5, "a")]

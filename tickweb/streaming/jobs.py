@@ -12,7 +12,7 @@ folder under the shared checkpoint folder and return the final output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,12 +22,12 @@ from tickweb.plans import messages as msg
 from tickweb.plans.documents import document_lines, words
 from tickweb.plans.pageviews import PV_UV_REPORT_DUCKDB_SQL, validate_views
 from tickweb.plans.weblogs import DAILY_IP_HITS_DUCKDB_SQL, classify_lines
-from tickweb.session import scratch_path, shared_dir
+from tickweb.session import scratch_path
 from tickweb.streaming.sources import stream_messages, stream_table
-from tickweb.streaming.stores import ChangeStore, VersionedStore, is_written, keep_latest
+from tickweb.streaming.stores import BucketStore, ChangeStore, VersionedStore
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
@@ -74,7 +74,7 @@ def run_quote_stream(messages: DataFrame, output: str, checkpoint: str, trigger:
     quotes = msg.parse_quotes(messages.dropDuplicates(msg.MESSAGE_KEY))
     writer = (quotes.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def quote_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,104 +84,91 @@ def quote_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/quotes").select(*schemas.QUOTE_COLUMNS)
 
 
-QUOTE_STORE_COLUMNS = ["symbol", "fields", "timestamp", "partition", "offset"]
+QUOTE_STORE_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("fields", T.ArrayType(T.StringType())),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+QUOTE_STORE_COLUMNS = QUOTE_STORE_SCHEMA.names
+
+
+def quote_store(root: str) -> BucketStore:
+    return BucketStore(root, ["symbol"], ["timestamp", "partition", "offset"], QUOTE_STORE_SCHEMA)
 
 
 def run_quote_store(messages: DataFrame, store_root: str, checkpoint: str,
                     trigger: str | None = "10 seconds") -> StreamingQuery:
-    """Keep the latest valid quote per symbol, one store version per micro-batch."""
-    store = VersionedStore(store_root)
+    """Keep the latest valid quote per symbol; a micro-batch rewrites the buckets of its symbols and makes a new version."""
     quotes = msg.parse_quotes(messages).where(F.col("is_valid")).select(*QUOTE_STORE_COLUMNS)
-    priority = ["timestamp", "partition", "offset"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        previous = store.read_version(batch.sparkSession, batch_id - 1)
-        if previous is not None:
-            rows = previous.select(*QUOTE_STORE_COLUMNS).unionByName(batch)
-        store.write_version(keep_latest(rows, ["symbol"], priority), batch_id)
-
-    writer = quotes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    writer = (quotes.writeStream.foreachBatch(persisted(quote_store(store_root).write_batch))
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger).start()
 
 
 def quote_latest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "quote_store")
     messages = stream_messages(spark, data_dir, ["quote_messages"], [msg.QUOTE_TOPIC])
     finish(run_quote_store(messages, f"{base}/store", f"{base}/checkpoint", trigger=None))
-    return VersionedStore(f"{base}/store").latest(spark).select(*QUOTE_STORE_COLUMNS)
+    return quote_store(f"{base}/store").read(spark).select(*QUOTE_STORE_COLUMNS)
 
 
 # --- partition audit ----------------------------------------------------------------------
 
 AUDIT_COLUMNS = ["topic", "partition", "n_received", "n_offsets", "min_offset", "max_offset"]
-SEEN_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-                            T.StructField("offset", T.LongType()), T.StructField("batch", T.LongType())])
+OFFSETS_PER_CHUNK = 1 << 16
+
+
+def merge_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """The fewest ranges ``lo`` to ``hi`` of whole numbers that cover the same numbers for each key."""
+    before = Window.partitionBy(*keys).orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, 0)
+    starts = F.coalesce(F.col("lo") > F.max("hi").over(before) + 1, F.lit(True))
+    marked = ranges.select(*keys, "lo", "hi", starts.alias("starts"))
+    numbered = marked.withColumn("run", F.sum(F.col("starts").cast("long")).over(upto))
+    return numbered.groupBy(*keys, "run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("run")
+
+
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """The offsets of messages as ranges per topic and partition.
+
+    Offsets are joined within chunks first, so that a busy partition is spread over tasks.
+    """
+    seen = messages.select("topic", "partition", F.col("offset").alias("lo"), F.col("offset").alias("hi"),
+                           F.expr(f"offset div {OFFSETS_PER_CHUNK}").alias("chunk")).distinct()
+    return merge_ranges(seen, ["topic", "partition", "chunk"]).drop("chunk")
 
 
 def run_partition_audit(messages: DataFrame, root: str, checkpoint: str,
                         trigger: str | None = "10 seconds") -> StreamingQuery:
     """Running per-(topic, partition) counts and offset range, complete after every batch.
 
-    Distinct offsets are counted against a table of offsets already seen. A batch only
-    compares with seen offsets inside its own per-partition offset ranges, pushed into the
-    scan as a filter, so the check skips most of the history.
+    The offsets seen are kept as ranges. Brokers number messages without gaps, so the ranges stay few however
+    long the stream has run, and redelivered messages fall into a range that is there.
     """
-    audit = VersionedStore(f"{root}/audit")
-    seen_root = f"{root}/seen"
+    audit, seen = VersionedStore(f"{root}/audit"), VersionedStore(f"{root}/ranges")
+    keys = ["topic", "partition"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        shared_dir(spark)
-        keys = batch.select("topic", "partition", "offset").distinct()
-        # One offset range per (topic, partition) of the batch: bounded by the number of
-        # broker partitions, so it is collected and becomes a filter the Parquet scan of the
-        # seen offsets can use to skip row groups outside the batch's ranges.
-        ranges = keys.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-        seen = None
-        if batch_id:
-            if not is_written(spark, f"{seen_root}/batch={batch_id - 1}"):
-                raise FileNotFoundError(f"the offsets seen before batch {batch_id} are missing in {seen_root}")
-            seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_root)
-                    .where(F.col("batch") < batch_id).drop("batch"))
-        if seen is None or not ranges:
-            fresh = keys
-        else:
-            near_any = F.lit(False)
-            for r in ranges:
-                near_any = near_any | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                                       & F.col("offset").between(r["lo"], r["hi"]))
-            near = seen.where(near_any)
-            fresh = keys.join(near, ["topic", "partition", "offset"], "left_anti")
-        fresh = fresh.checkpoint(eager=True)
-        fresh.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
-        stats = (batch.groupBy("topic", "partition").agg(
-            F.count(F.lit(1)).alias("n_received"), F.min("offset").alias("min_offset"),
-            F.max("offset").alias("max_offset"))
-            .join(fresh.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n_offsets")),
-                  ["topic", "partition"], "left")
-            .select(*AUDIT_COLUMNS).fillna(0, ["n_offsets"]))
-        previous = audit.read_version(spark, batch_id - 1)
-        if previous is not None:
-            both = previous.select(*AUDIT_COLUMNS).unionByName(stats)
-            stats = both.groupBy("topic", "partition").agg(
-                F.sum("n_received").cast("bigint").alias("n_received"),
-                F.sum("n_offsets").cast("bigint").alias("n_offsets"),
-                F.min("min_offset").alias("min_offset"), F.max("max_offset").alias("max_offset"))
-        audit.write_version(stats.select(*AUDIT_COLUMNS), batch_id)
+        ranges, received = offset_ranges(batch), batch.groupBy(*keys).agg(F.count("*").alias("n_received"))
+        before = seen.read_version(spark, batch_id - 1)
+        if before is not None:
+            ranges = ranges.unionByName(before)
+            received = received.unionByName(audit.read_version(spark, batch_id - 1).select(*keys, "n_received"))
+        seen.write_version(merge_ranges(ranges, keys).coalesce(1), batch_id)
+        offsets = seen.read_version(spark, batch_id).groupBy(*keys).agg(
+            F.sum(F.col("hi") - F.col("lo") + 1).alias("n_offsets"), F.min("lo").alias("min_offset"), F.max("hi").alias("max_offset"))
+        counts = received.groupBy(*keys).agg(F.sum("n_received").alias("n_received"))
+        audit.write_version(counts.join(offsets, keys).select(*AUDIT_COLUMNS).coalesce(1), batch_id)
 
     writer = (messages.select("topic", "partition", "offset").writeStream.foreachBatch(persisted(merge))
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def message_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "partition_audit")
     messages = stream_messages(spark, data_dir, ["quote_messages", "bar_messages"])
     finish(run_partition_audit(messages, f"{base}/state", f"{base}/checkpoint", trigger=None))
-    out = VersionedStore(f"{base}/state/audit").latest(spark)
-    return out.select("topic", "partition", F.col("n_received").cast("bigint"), F.col("n_offsets").cast("bigint"),
-                      "min_offset", "max_offset")
+    return VersionedStore(f"{base}/state/audit").latest(spark).select(*AUDIT_COLUMNS)
 
 
 # --- daily bars ---------------------------------------------------------------------------
@@ -192,9 +179,9 @@ def run_bar_table(messages: DataFrame, table: str, table_path: str, quarantine:
     decoded = msg.decode_bar_messages(messages.dropDuplicates(msg.MESSAGE_KEY))
     good = decoded.where(F.col("is_object")).select(*msg.BAR_TABLE_COLUMNS)
     bad = decoded.where(~F.col("is_object")).select("topic", "partition", "offset", "timestamp", "key", "value")
-    q1 = _trigger(good.writeStream.format("parquet").outputMode("append")
+    q1 = with_trigger(good.writeStream.format("parquet").outputMode("append")
                   .option("path", table_path).option("checkpointLocation", f"{checkpoint}/table"), trigger).toTable(table)
-    q2 = _trigger(bad.writeStream.format("parquet").outputMode("append")
+    q2 = with_trigger(bad.writeStream.format("parquet").outputMode("append")
                   .option("path", quarantine).option("checkpointLocation", f"{checkpoint}/quarantine"), trigger).start()
     return q1, q2
 
@@ -229,7 +216,7 @@ def run_bar_upsert(messages: DataFrame, store_root: str, checkpoint: str,
                .select(*[f.name for f in BAR_STORE_SCHEMA.fields]))
 
     writer = decoded.writeStream.foreachBatch(store.write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def bar_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,11 +248,11 @@ def run_daily_ip_hits(lines: DataFrame, store_root: str, quarantine: str, checkp
              .dropDuplicates(["line_id"]))
     counts = valid.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("hits"))
 
-    q1 = _trigger(counts.writeStream.outputMode("update").foreachBatch(hits_store(store_root).write_batch)
+    q1 = with_trigger(counts.writeStream.outputMode("update").foreachBatch(hits_store(store_root).write_batch)
                   .option("checkpointLocation", f"{checkpoint}/hits"), trigger).start()
     rejects = (c.where(F.col("reason").isNotNull()).dropDuplicates(["line_id"])
                .select("line_id", "load_day", F.col("value").alias("line"), "reason"))
-    q2 = _trigger(rejects.writeStream.format("parquet").option("path", quarantine)
+    q2 = with_trigger(rejects.writeStream.format("parquet").option("path", quarantine)
                   .option("checkpointLocation", f"{checkpoint}/rejects"), trigger).start()
     return q1, q2
 
@@ -296,7 +283,7 @@ def run_pv_uv(lines: DataFrame, root: str, checkpoint: str,
           .groupBy("day").agg(F.count(F.lit(1)).alias("n")))
     out = []
     for name, counts in (("pv", pv), ("uv", uv)):
-        out.append(_trigger(counts.writeStream.outputMode("update").foreachBatch(daily_store(f"{root}/{name}").write_batch)
+        out.append(with_trigger(counts.writeStream.outputMode("update").foreachBatch(daily_store(f"{root}/{name}").write_batch)
                             .option("checkpointLocation", f"{checkpoint}/{name}"), trigger).start())
     return out[0], out[1]
 
@@ -332,7 +319,7 @@ def run_batch_word_count(lines: DataFrame, output: str, checkpoint: str,
         counts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     writer = lines.select("line").writeStream.foreachBatch(persisted(per_batch)).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def stream_word_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
