@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def json_object(text: Column) -> Column:
     """The text parsed as a VARIANT when it is one JSON object and nothing else, else null.
 
@@ -13,7 +20,10 @@ def json_object(text: Column) -> Column:
     of an array with a second, known one; anything else in the text breaks the array or
     changes its elements.
     """
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
-    first, last = F.get(elements, 0), F.try_variant_get(F.get(elements, 1), "$", "string")
-    is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
-    return F.when((F.size(elements) == 2) & is_object & (last == "end"), first)
+    def single(elements: Column) -> Column:
+        first, last = F.get(elements, F.lit(0)), F.try_variant_get(F.get(elements, F.lit(1)), "$", "string")
+        is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
+        return F.when((F.size(elements) == 2) & is_object & (last == "end"), first)
+
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return once(F.try_variant_get(array, "$", "array<variant>"), single)

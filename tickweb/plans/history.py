@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweb import schemas
-from tickweb.functions.json import json_object
+from tickweb.functions.json import json_object, once
 from tickweb.functions.numbers import decimal_text, whole_text
 from tickweb.operators.ranking import take_ordered, with_position
 from tickweb.operators.relational import cogroup
 from tickweb.plans import messages
-from tickweb.plans.symbols import HISTORY_URL_TEMPLATE, fill_template
+from tickweb.plans.symbols import HISTORY_URL_TEMPLATE, fill_template, listing_history
 from tickweb.sources.tables import read_table
 
 CALLBACK = "historySearchHandler"
@@ -52,28 +52,23 @@ def one_json_object(array_text: Column) -> Column:
 
 
 def parse_replies(replies: DataFrame, callback: str = CALLBACK) -> DataFrame:
-    """Classify replies: outcome, status, reply_code, n_bars, plus the parsed ``hq`` list and the body."""
+    """Classify replies: outcome, status, reply_code, n_bars, plus the parsed ``hq`` list and the body.
+
+    All of it comes from one value, so that a reply is parsed once however many columns are used.
+    """
+    def fields(doc: Column) -> Column:
+        return F.struct(doc.isNull().alias("is_bad"), F.try_variant_get(doc, "$.status", "string").alias("status"),
+                        F.try_variant_get(doc, "$.code", "string").alias("code"), F.try_variant_get(doc, "$.hq", "array<variant>").alias("hq"))
+
     doc = one_json_object(_unwrap(F.col("body"), callback))
-    parsed = replies.select("reply_id", "code", "fetched_at", "body", doc.alias("doc"))
-    status_txt = F.try_variant_get("doc", "$.status", "string")
-    hq = F.try_variant_get("doc", "$.hq", "array<variant>")
-    status = whole_text(status_txt).try_cast("int")
-    out = parsed.select(
-        "reply_id", "code", "fetched_at",
-        status.alias("status"),
-        F.try_variant_get("doc", "$.code", "string").alias("reply_code"),
-        F.size(hq).alias("__size"),
-        hq.alias("hq"), "body",
-        F.col("doc").isNull().alias("__bad"),
-    )
-    n_bars = F.when(F.col("hq").isNotNull(), F.col("__size")).cast("int")
-    outcome = (F.when(F.col("__bad"), F.lit("bad_json"))
-               .when(F.coalesce(F.col("status") != 0, F.lit(True)), F.lit("error"))
-               .when(F.col("hq").isNull() | (F.col("__size") == 0), F.lit("no_bars"))
+    out = replies.select("reply_id", "code", "fetched_at", "body", once(doc, fields).alias("doc"))
+    status, hq = whole_text(F.col("doc.status")).try_cast("int"), F.col("doc.hq")
+    outcome = (F.when(F.col("doc.is_bad"), F.lit("bad_json"))
+               .when(F.coalesce(status != 0, F.lit(True)), F.lit("error"))
+               .when(hq.isNull() | (F.size(hq) == 0), F.lit("no_bars"))
                .otherwise(F.lit("ok")))
-    return out.select("reply_id", "code", "fetched_at", outcome.alias("outcome"),
-                      F.when(~F.col("__bad"), F.col("status")).alias("status"),
-                      "reply_code", n_bars.alias("n_bars"), "hq", "body")
+    return out.select("reply_id", "code", "fetched_at", outcome.alias("outcome"), status.alias("status"), F.col("doc.code").alias("reply_code"),
+                      F.when(hq.isNotNull(), F.size(hq)).cast("int").alias("n_bars"), hq.alias("hq"), "body")
 
 
 def history_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +81,10 @@ def history_jsonp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_elements(parsed: DataFrame) -> DataFrame:
     """One row per ``hq`` element of an ok reply: values as text and a quarantine reason."""
-    ok = parsed.where(F.col("outcome") == "ok")
-    el = ok.select("reply_id", "code", "fetched_at", F.posexplode("hq").alias("bar_index", "el"))
+    # Spark would push a filter on the outcome below the parse and parse again for it. A list that is null instead gives
+    # one row without a place, which is dropped after the explode.
+    el = (parsed.select("reply_id", "code", "fetched_at", F.posexplode_outer(F.when(F.col("outcome") == "ok", F.col("hq"))).alias("bar_index", "el"))
+          .where("bar_index IS NOT NULL"))
     values = F.try_variant_get("el", "$", "array<string>")
     el = el.select("reply_id", "code", "fetched_at", F.col("bar_index").cast("int").alias("bar_index"),
                    values.alias("v"), F.to_json("el").alias("content"))
@@ -175,6 +172,18 @@ def bars_with_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*schemas.BAR_COLUMNS, "exchange")
 
 
+def attach_listing(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Every bar with the name and exchange listed on its trading day; the day of a page already belongs to it."""
+    valid = listings.select(F.col("code").alias("listed"), "name", "exchange", F.to_date("valid_from").alias("a"), F.to_date("valid_to").alias("b"))
+    fits = (F.col("code") == F.col("listed")) & (F.col("a") <= F.col("trade_date")) & (F.col("b").isNull() | (F.col("b") > F.col("trade_date")))
+    return bars.join(valid, fits, "left").drop("listed", "a", "b")
+
+
+def bars_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    listings = listing_history(read_table(spark, data_dir, "listing_pages"))
+    return attach_listing(stored_bars(spark, data_dir).select("code", "trade_date", "close"), listings)
+
+
 def exchange_per_code(symbols: DataFrame) -> DataFrame:
     """The smallest non-null exchange of each registered code."""
     return symbols.groupBy("code").agg(F.min("exchange").alias("exchange"))

@@ -9,11 +9,14 @@ case-sensitively. Copies of a line share ``line_id`` and are identical.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickweb.functions.text import jvm_split
+from tickweb.session import scratch_path
 from tickweb.sources.tables import read_table
+from tickweb.streaming.stores import MergeStore
 
 N_FIELDS = 7
 
@@ -112,6 +115,47 @@ def daily_uv_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", lg_config_k)).alias("uv_estimate")))
 
 
+# --- visitors of the last days ------------------------------------------------------------
+
+LG_BUCKETS = 16   # standard error about 0.4%
+REACH_SCHEMA = T.StructType().add("day", T.DateType()).add("visitors", T.BinaryType())
+
+
+def merge_visitors(parts: DataFrame) -> DataFrame:
+    own = [F.max("batch").alias("batch")] if "batch" in parts.columns else []
+    return parts.groupBy("day").agg(F.hll_union_agg("visitors").alias("visitors"), *own)
+
+
+def visitor_store(root: str) -> MergeStore:
+    """One sketch of visitors per day. Adding lines twice changes nothing, and late ones are merged into their day."""
+    return MergeStore(root, merge_visitors, REACH_SCHEMA)
+
+
+def visitors_per_day(lines: DataFrame) -> DataFrame:
+    """A sketch of the identified visitors of each real date, empty if there are only others."""
+    real = F.when(F.col("day").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("day", "yyyy-MM-dd"))
+    views = validate_views(lines).select(real.alias("day"), F.when(F.trim("visitor_id") != "", F.col("visitor_id")).alias("visitor"))
+    return views.where("day IS NOT NULL").groupBy("day").agg(F.hll_sketch_agg("visitor", LG_BUCKETS).alias("visitors"))
+
+
+def rolling_reach(days: DataFrame) -> DataFrame:
+    """Estimated different visitors of the last 7 and 30 calendar days, for each day stored.
+
+    There is one row per day, so the window over all of them is as short as the calendar.
+    """
+    def last(n: int) -> Column:
+        window = Window.orderBy(F.unix_date("day")).rangeBetween(1 - n, 0)
+        return F.hll_sketch_estimate(F.hll_union_agg("visitors").over(window))
+
+    return days.select("day", last(7).alias("uv_7d"), last(30).alias("uv_30d"))
+
+
+def visitor_reach_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = visitor_store(scratch_path(spark, "visitors_per_day"))
+    store.write_batch(visitors_per_day(page_view_lines(spark, data_dir)), 0)
+    return rolling_reach(store.read(spark))
+
+
 # --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
 
 _VIEWS_DUCKDB = """

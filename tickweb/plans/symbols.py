@@ -95,6 +95,29 @@ def merge_listing(pages: DataFrame, symbols: DataFrame) -> DataFrame:
     return symbols.select(*REGISTRY_COLUMNS).unionByName(new_registry_rows(pages, symbols))
 
 
+def listing_history(pages: DataFrame) -> DataFrame:
+    """Under which name and exchange each code was listed, and from which page to which (null: still listed).
+
+    Pages without items say nothing; of those fetched at the same time the one of greatest id counts. The list of
+    pages is short beside the items, so it is numbered in one task.
+    """
+    items = fill_exchange(extract_items(decode_pages(pages)))
+    listed = items.groupBy("page_id", "code").agg(F.min_by(F.struct("name", "exchange"), F.col("pos")).alias("own"))
+    good = pages.join(items.select("page_id").distinct(), "page_id").groupBy("fetched_at").agg(F.max("page_id").alias("page_id"))
+    in_time = Window.orderBy("fetched_at")
+    numbered = good.select("page_id", "fetched_at", F.lead("fetched_at").over(in_time).alias("until"), F.row_number().over(in_time).alias("n"))
+    per_code = Window.partitionBy("code").orderBy("n")
+    goes_on = (F.lag("n").over(per_code) == F.col("n") - 1) & F.lag("own").over(per_code).eqNullSafe(F.col("own"))
+    runs = (listed.join(numbered, "page_id").withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+            .withColumn("run", F.sum("starts").over(per_code)))
+    found = runs.groupBy("code", "own", "run").agg(F.min("fetched_at").alias("valid_from"), F.max_by("until", "n").alias("valid_to"))
+    return found.select("code", "own.name", "own.exchange", "valid_from", "valid_to")
+
+
+def symbol_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing_history(listing_pages(spark, data_dir))
+
+
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "symbol_registry")
 

@@ -123,16 +123,46 @@ GROUP BY day, ip
 """
 
 
+ROW_HITS_SQL = "SELECT substring(time_key, 1, 8) AS day, ip, count(*) AS hits FROM {view} GROUP BY ALL"
+
+
 def daily_ip_hits_counts(spark: SparkSession, requests: DataFrame, view: str | None = None) -> DataFrame:
     """Requests per wall-clock day and exact address, through SQL on a named view.
 
+    Rows that share a line id are copies of one request; in a table without such ids every row is one.
     The view gets a fresh name unless one is given, so concurrent calls do not collide.
     """
     import uuid
 
-    view = view or f"access_requests_{uuid.uuid4().hex[:12]}"
-    requests.select("line_id", "time_key", "ip").createOrReplaceTempView(view)
-    return spark.sql(DAILY_IP_HITS_SQL.format(view=view))
+    view, ids = view or f"access_requests_{uuid.uuid4().hex[:12]}", [c for c in ("line_id",) if c in requests.columns]
+    requests.select(*ids, "time_key", "ip").createOrReplaceTempView(view)
+    return spark.sql((DAILY_IP_HITS_SQL if ids else ROW_HITS_SQL).format(view=view))
+
+
+def store_hits(lines: DataFrame, path: str) -> None:
+    """Hits per landing day, calendar day and address, replacing only the landing days of ``lines``.
+
+    Copies of a line are landed on one day, so the hits of different landing days add up.
+    """
+    requests = parse_requests(lines).select("line_id", "load_day", "ip", F.substring("time_key", 1, 8).alias("day")).distinct()
+    hits = requests.groupBy("load_day", "day", "ip").agg(F.count(F.lit(1)).alias("hits"))
+    hits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(path)
+
+
+def stored_hits(spark: SparkSession, path: str) -> DataFrame:
+    """The report over all landing days stored by ``store_hits``, from their sums alone."""
+    rows = spark.read.schema("day STRING, ip STRING, hits BIGINT, load_day STRING").parquet(path)
+    return rows.groupBy("day", "ip").agg(F.sum("hits").alias("hits"))
+
+
+def daily_ip_hits_refreshed(spark: SparkSession, data_dir: str, day: str = "20240115") -> DataFrame:
+    """Store the hits of every landing day, then those of one day again as after a reload, and report."""
+    from tickweb.session import scratch_path
+
+    path = scratch_path(spark, "hits_by_load_day")
+    store_hits(access_lines(spark, data_dir), path)
+    store_hits(access_lines(spark, data_dir, where=F.col("load_day") == day), path)
+    return stored_hits(spark, path)
 
 
 def daily_ip_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,6 +264,52 @@ def pv_uv_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                            "2024-01-01", "2024-03-31")
 
 
+def pv_uv_all_periods(requests: DataFrame) -> DataFrame:
+    """Requests (pv) and distinct addresses (uv) of every calendar day, month and year, in one pass over the requests."""
+    days = requests.select("line_id", "ip", F.to_date("ts").alias("day")).distinct()
+    periods = days.select("ip", "day", F.trunc("day", "month").alias("month"), F.trunc("day", "year").alias("year"))
+    found = periods.groupingSets([["day"], ["month"], ["year"]], "day", "month", "year").agg(
+        F.count(F.lit(1)).alias("pv"), F.count_distinct("ip").alias("uv"))
+    grain = F.when(F.col("day").isNotNull(), "day").when(F.col("month").isNotNull(), "month").otherwise("year")
+    return found.select(grain.alias("grain"), F.coalesce("day", "month", "year").alias("period_start"), "pv", "uv")
+
+
+def pv_uv_every_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pv_uv_all_periods(parse_requests(access_lines(spark, data_dir, with_load_day=False)))
+
+
+# --- templates of rejected lines ----------------------------------------------------------
+
+ANY = "<*>"
+
+
+def line_templates(lines: DataFrame, common: float = 0.2) -> DataFrame:
+    """Group lines by shape: ``template``, its number of lines ``n`` and one of them as ``example``.
+
+    Digits count as 0, months as Mon, control characters as ?, and two quoted texts that end a line as varying. Lines with the same number of words are compared word by word: a word
+    found at its place in at least the share ``common`` of them belongs to the template, any other stands for something
+    that varies. Equal shapes are added up first, so what is compared are distinct shapes, not lines. Null counts as empty.
+    """
+    shape = F.regexp_replace(F.regexp_replace(F.coalesce("value", F.lit("")), r"[0-9]+", "0"), r"[\x00-\x1F\x7F\uFFFD]+", "?")
+    shape = F.regexp_replace(F.regexp_replace(shape, "/[A-Za-z]{3}/0", "/Mon/0"), r'( "[^"]*"){2}\z', f" {ANY}")
+    shapes = lines.groupBy(shape.alias("shape")).agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("example"))
+    words = shapes.select("shape", "n", F.posexplode(F.split("shape", " ")).alias("place", "word"), F.size(F.split("shape", " ")).alias("size"))
+    places = words.groupBy("size", "place", "word").agg(F.sum("n").alias("n"))
+    sizes = shapes.groupBy(F.size(F.split("shape", " ")).alias("size")).agg(F.sum("n").alias("all"))
+    fixed = places.join(sizes, "size").where(F.col("n") >= common * F.col("all")).select("size", "place", "word", F.lit(True).alias("is_fixed"))
+    marked = words.join(fixed, ["size", "place", "word"], "left").groupBy("shape").agg(
+        F.sort_array(F.collect_list(F.struct("place", F.when(F.col("is_fixed"), F.col("word")).otherwise(ANY).alias("word")))).alias("words"))
+    # Neighbouring words that vary are one, so that lines cut at different places meet.
+    template = F.regexp_replace(F.array_join("words.word", " "), r"<\*>( <\*>)+", ANY)
+    return (shapes.join(marked.select("shape", template.alias("template")), "shape")
+            .groupBy("template").agg(F.sum("n").alias("n"), F.min("example").alias("example")))
+
+
+def access_reject_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    rejects = one_per_line(reject_lines(access_lines(spark, data_dir)))
+    return line_templates(rejects.select(F.col("line").alias("value")))
+
+
 # --- wide-column cells --------------------------------------------------------------------
 
 def wide_cells(requests: DataFrame) -> DataFrame:
@@ -382,6 +458,12 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TEXT_TABLE).parquet(path).select(*columns)
 
 
+def report_text_logs(spark: SparkSession, folder: str, output: str, quarantine_dir: str) -> DataFrame:
+    """Load raw log files into a request table at ``output`` and count hits per day and address in that table, by day."""
+    load_text_logs(spark, folder, output, quarantine_dir)
+    return daily_ip_hits_counts(spark, read_text_table(spark, output)).orderBy("day", "ip")
+
+
 def reload_day(spark: SparkSession, lines: DataFrame, table: str, day: str, quarantine_dir: str) -> None:
     """Replace partition ``day`` of the request table with that day's landed lines.
 
