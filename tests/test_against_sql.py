@@ -60,6 +60,14 @@ CASES = [
     (streams.stream_pv_uv, streams.STREAM_PV_UV_DUCKDB_SQL),
     (history.bar_daily_returns, history.BAR_DAILY_RETURNS_DUCKDB_SQL),
     (weblogs.access_hourly_profile, weblogs.ACCESS_HOURLY_PROFILE_DUCKDB_SQL),
+    (weblogs.access_log_sessions, weblogs.ACCESS_LOG_SESSIONS_DUCKDB_SQL),
+    (weblogs.visit_page_flow, weblogs.VISIT_PAGE_FLOW_DUCKDB_SQL),
+    (weblogs.daily_ip_hits_refreshed, weblogs.IP_HITS_DUCKDB_SQL),
+    (weblogs.pv_uv_every_period, weblogs.PV_UV_EVERY_PERIOD_DUCKDB_SQL),
+    (history.bars_weekly_monthly, history.BARS_WEEKLY_MONTHLY_DUCKDB_SQL),
+    (history.bar_crossover_signals, history.BAR_CROSSOVER_SIGNALS_DUCKDB_SQL),
+    (history.history_backfill_manifest, history.HISTORY_BACKFILL_MANIFEST_DUCKDB_SQL),
+    (pageviews.visitor_weekly_retention, pageviews.VISITOR_WEEKLY_RETENTION_DUCKDB_SQL),
 ]
 
 
@@ -86,3 +94,15 @@ def test_approximate_uv_is_exact_when_small_and_close_otherwise(spark, data_root
     assert set(exact) == set(approx)
     for day, uv in exact.items():
         assert approx[day] == uv if uv < 100 else abs(approx[day] - uv) <= 0.05 * uv
+
+
+def test_rolling_reach_is_within_two_percent(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    if not os.path.isdir(data_dir):
+        pytest.skip("sf0.1 not available")
+    exact = {day: counts for day, *counts in duckdb_rows(data_dir, pageviews.VISITOR_REACH_DUCKDB_SQL)}
+    found = {r.day: [r.uv_7d, r.uv_30d] for r in pageviews.visitor_reach_rolling(spark, data_dir).collect()}
+    assert set(found) == set(exact)
+    for day, counts in exact.items():
+        for uv, estimate in zip(counts, found[day]):
+            assert estimate == uv if uv < 100 else abs(estimate - uv) <= 0.02 * uv

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,15 @@ def _read_lines(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
+def _export(df: DataFrame, a, mode: str) -> None:
+    """Write to the relational table named by the job's arguments, if they name one."""
+    from tickweb.sources.sinks import export_jdbc
+
+    if a.jdbc_url:
+        login = {"driver": a.jdbc_driver, "user": a.jdbc_user, "password": a.jdbc_password}
+        export_jdbc(df, a.jdbc_url, a.jdbc_table, mode=mode, properties={k: v for k, v in login.items() if v})
+
+
 def load_access_log(spark, a) -> dict:
     from tickweb.plans import weblogs
 
@@ -38,6 +48,14 @@ def load_text_logs(spark, a) -> dict:
     return weblogs.load_text_logs(spark, a.input, a.output, a.quarantine)
 
 
+def report_text_logs(spark, a) -> dict:
+    """Load raw log files into a request table, and export the hits per day and address of that table."""
+    from tickweb.plans import weblogs
+
+    counts = weblogs.load_text_logs(spark, a.input, a.table_path, a.quarantine)
+    return counts | export_daily_ip_hits(spark, a)
+
+
 def reload_access_day(spark, a) -> dict:
     from tickweb.plans import weblogs
 
@@ -50,12 +68,10 @@ def reload_access_day(spark, a) -> dict:
 def export_daily_ip_hits(spark, a) -> dict:
     from tickweb.operators.ranking import with_position
     from tickweb.plans import weblogs
-    from tickweb.sources.sinks import export_jdbc
 
     table = spark.read.parquet(a.table_path) if a.table_path else spark.table(a.table)
     report = with_position(weblogs.daily_ip_hits_counts(spark, table), ["day", "ip"])
-    if a.jdbc_url:
-        export_jdbc(report, a.jdbc_url, a.jdbc_table, mode="overwrite")
+    _export(report, a, mode="overwrite")
     if a.output:
         report.write.mode("errorifexists").parquet(a.output)
     return {"exported": True}
@@ -99,7 +115,6 @@ def history_to_bars(spark, a) -> dict:
 
 def listing_to_registry(spark, a) -> dict:
     from tickweb.plans import symbols
-    from tickweb.sources.sinks import export_jdbc
 
     pages = spark.read.schema(schemas.LISTING_PAGES).parquet(a.pages)
     registry = spark.read.schema(schemas.SYMBOL_REGISTRY).parquet(a.registry)
@@ -107,8 +122,7 @@ def listing_to_registry(spark, a) -> dict:
         raise ValueError("the new snapshot must not overwrite the registry being read")
     inserted = symbols.new_registry_rows(pages, registry)
     registry.select(*symbols.REGISTRY_COLUMNS).unionByName(inserted).write.mode("errorifexists").parquet(a.output)
-    if a.jdbc_url:
-        export_jdbc(inserted, a.jdbc_url, a.jdbc_table, mode="append")
+    _export(inserted, a, mode="append")
     return {"output": a.output}
 
 
@@ -124,6 +138,14 @@ def clean_scores(spark, a) -> dict:
     return {"output": a.output}
 
 
+def recheck_scores(spark, a) -> dict:
+    """Totals and class ranks of score sheets, one directory per sheet, checked against the subject scores."""
+    from tickweb.plans import scores
+
+    scores.recheck_sheets(scores.read_sheets(spark, a.input)).write.mode("errorifexists").parquet(a.output)
+    return {"output": a.output}
+
+
 def word_count(spark, a) -> dict:
     """Sorted word counts of text files, written as ``word<TAB>n`` lines."""
     from tickweb.plans import documents
@@ -180,11 +202,16 @@ def bar_stream(spark, a) -> dict:
 
 
 def word_stream(spark, a) -> dict:
-    """Word counts of each micro-batch of landing text files."""
+    """Word counts of each micro-batch of landing text files, or of lines sent by a socket (``host:port``)."""
     from tickweb.streaming import jobs
-    from tickweb.streaming.sources import stream_text_lines
+    from tickweb.streaming.sources import stream_socket_lines, stream_text_lines
 
-    return follow(a, jobs.run_batch_word_count(stream_text_lines(spark, a.input), a.output, a.checkpoint, trigger=a.trigger or None))
+    if a.socket:
+        host, port = a.socket.rsplit(":", 1)
+        lines = stream_socket_lines(spark, host, int(port))
+    else:
+        lines = stream_text_lines(spark, a.input)
+    return follow(a, jobs.run_batch_word_count(lines, a.output, a.checkpoint, trigger=a.trigger or None))
 
 
 def publish_bars(spark, a) -> dict:
@@ -203,6 +230,7 @@ def publish_bars(spark, a) -> dict:
 JOBS = {
     "load-access-log": load_access_log,
     "load-text-logs": load_text_logs,
+    "report-text-logs": report_text_logs,
     "reload-access-day": reload_access_day,
     "export-daily-ip-hits": export_daily_ip_hits,
     "wide-cells": wide_cells,
@@ -210,6 +238,7 @@ JOBS = {
     "history-to-bars": history_to_bars,
     "listing-to-registry": listing_to_registry,
     "clean-scores": clean_scores,
+    "recheck-scores": recheck_scores,
     "word-count": word_count,
     "pv-uv": pv_uv,
     "quote-stream": quote_stream,
@@ -231,23 +260,25 @@ def parser() -> argparse.ArgumentParser:
         return s
 
     req = {"required": True}
+    jdbc = (("--jdbc-url", {}), ("--jdbc-table", {}), ("--jdbc-driver", {"help": "class name of the database driver"}), ("--jdbc-user", {}),
+            ("--jdbc-password", {"default": os.environ.get("JDBC_PASSWORD"), "help": "default: the environment variable JDBC_PASSWORD"}))
     job("load-access-log", ("--input", req), ("--table", req), ("--table-path", req), ("--quarantine", req),
         ("--overwrite", {"action": "store_true"}))
     job("reload-access-day", ("--input", req), ("--table", req), ("--table-path", req), ("--day", req),
         ("--quarantine", req))
-    job("export-daily-ip-hits", ("--table", {}), ("--table-path", {}), ("--jdbc-url", {}), ("--jdbc-table", {}),
-        ("--output", {}))
+    job("export-daily-ip-hits", ("--table", {}), ("--table-path", {}), ("--output", {}), *jdbc)
+    job("report-text-logs", ("--input", req), ("--table-path", req), ("--quarantine", req), ("--output", {}), *jdbc)
     job("wide-cells", ("--input", req), ("--output", req))
     job("mark-fetched", ("--registry", req), ("--replies", req), ("--output", req))
     job("history-to-bars", ("--input", req), ("--output", req), ("--quarantine", req), ("--existing", {}))
-    job("listing-to-registry", ("--pages", req), ("--registry", req), ("--output", req), ("--jdbc-url", {}),
-        ("--jdbc-table", {}))
+    job("listing-to-registry", ("--pages", req), ("--registry", req), ("--output", req), *jdbc)
     job("clean-scores", ("--input", req), ("--output", req))
+    job("recheck-scores", ("--input", req), ("--output", req))
     job("word-count", ("--input", req), ("--output", req))
     job("pv-uv", ("--input", req), ("--output", req))
     job("load-text-logs", ("--input", req), ("--output", req), ("--quarantine", req))
-    for name in ("quote-stream", "bar-stream", "word-stream"):
-        job(name, ("--input", {}), ("--broker", {}), ("--output", req), ("--checkpoint", req),
+    for name, source in (("quote-stream", "--broker"), ("bar-stream", "--broker"), ("word-stream", "--socket")):
+        job(name, ("--input", {}), (source, {}), ("--output", req), ("--checkpoint", req),
             ("--trigger", {"default": "10 seconds", "help": "processing interval; empty: read what is there and stop"}))
     job("publish-bars", ("--input", req), ("--broker", {}), ("--output", {}))
     return p

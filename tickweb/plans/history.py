@@ -228,13 +228,12 @@ def lookup_bars(spark: SparkSession, bars: DataFrame, code: str, view: str | Non
 
 
 def bar_lookup_json(spark: SparkSession, data_dir: str, code: str = "000001") -> DataFrame:
-    """Series of one symbol read back from the JSON bar store (default: the busiest symbol)."""
-    from tickweb.sources.sinks import read_json_store, write_json_store
+    """Series of one symbol (default: the busiest one), of which only its own folder in the store is read."""
+    from tickweb.sources.sinks import write_partitioned_json_table
     from tickweb.session import scratch_path
 
-    path = scratch_path(spark, "bars_json")
-    write_json_store(stored_bars(spark, data_dir), path)
-    return lookup_bars(spark, read_json_store(spark, path, schemas.BAR), code)
+    table = write_partitioned_json_table(stored_bars(spark, data_dir), scratch_path(spark, "bars_json"), "code", schemas.BAR)
+    return lookup_bars(spark, spark.table(table), code)
 
 
 def bars_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,6 +340,21 @@ def bar_route_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(stored_bars(spark, data_dir), messages.latest_published_bars(spark, data_dir))
 
 
+def period_bars(bars: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly bars per symbol; nulls are ignored."""
+    starts = F.array(*[F.struct(F.lit(g).alias("grain"), F.trunc("trade_date", g).alias("period_start")) for g in ("week", "month")])
+    days = bars.select("*", F.inline(starts))
+    dated = lambda c: F.when(F.col(c).isNotNull(), F.struct("trade_date", c))
+    found = days.groupBy("code", "grain", "period_start").agg(
+        F.min(dated("open")).alias("first"), F.max("high").alias("high"), F.min("low").alias("low"), F.max(dated("close")).alias("last"),
+        F.sum("volume").alias("volume"), F.sum("amount").cast("decimal(30,4)").alias("amount"), F.count("*").alias("n_bars"))
+    return found.select("code", "grain", "period_start", "first.open", "high", "low", "last.close", "volume", "amount", "n_bars")
+
+
+def bars_weekly_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return period_bars(stored_bars(spark, data_dir))
+
+
 BAR_TOPIC = "stock_bars"
 
 
@@ -492,3 +506,29 @@ SELECT code, trade_date, close, prev_close,
             THEN round(close::DOUBLE / prev_close::DOUBLE - 1, 6)::DECIMAL(18,6) END AS daily_return
 FROM (SELECT code, trade_date, close, lag(close) OVER (PARTITION BY code ORDER BY trade_date) AS prev_close FROM bars)
 """
+
+BARS_WEEKLY_MONTHLY_DUCKDB_SQL = _BARS_DUCKDB + " UNION ALL ".join(f"""
+SELECT code, '{grain}' AS grain, date_trunc('{grain}', trade_date)::DATE AS period_start,
+       first(open ORDER BY trade_date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY trade_date) FILTER (WHERE close IS NOT NULL) AS close, sum(volume)::BIGINT AS volume,
+       sum(amount)::DECIMAL(30,4) AS amount, count(*)::BIGINT AS n_bars
+FROM bars GROUP BY 1, 3""" for grain in ("week", "month"))
+
+BAR_CROSSOVER_SIGNALS_DUCKDB_SQL = _BARS_DUCKDB + """
+, m AS (SELECT code, trade_date, close, sum(close) OVER (w ROWS 4 PRECEDING) AS s5, sum(close) OVER (w ROWS 19 PRECEDING) AS s20,
+               row_number() OVER w AS n FROM bars WHERE close IS NOT NULL WINDOW w AS (PARTITION BY code ORDER BY trade_date)),
+d AS (SELECT *, CASE WHEN s5 * 4 > s20 THEN 'up' ELSE 'down' END AS signal FROM m WHERE n >= 20 AND s5 * 4 <> s20)
+SELECT code, trade_date, signal, close, round(s5 / 5::DECIMAL(38,4), 4)::DECIMAL(18,4) AS ma5, round(s20 / 20::DECIMAL(38,4), 4)::DECIMAL(18,4) AS ma20
+FROM d QUALIFY signal <> lag(signal) OVER (PARTITION BY code ORDER BY trade_date)
+"""
+
+HISTORY_BACKFILL_MANIFEST_DUCKDB_SQL = _BARS_DUCKDB + """
+, days AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS n FROM (SELECT DISTINCT trade_date FROM bars)),
+missing AS (SELECT f.code, d.trade_date, d.n FROM (SELECT code, min(trade_date) AS a FROM bars GROUP BY code) f JOIN days d ON d.trade_date > f.a
+            ANTI JOIN bars b ON b.code = f.code AND b.trade_date = d.trade_date),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY code ORDER BY n) AS run FROM missing)
+SELECT code, min(trade_date) AS gap_start, max(trade_date) AS gap_end, count(*)::BIGINT AS n_days,
+       'http://hist.example.test/hisHq?code=cn_' || code || '&start=' || strftime(min(trade_date), '%Y%m%d') || '&end='
+       || strftime(max(trade_date), '%Y%m%d') || '&order=D&period=d&callback=historySearchHandler&rt=jsonp' AS url
+FROM runs GROUP BY code, run
+"""

@@ -182,3 +182,21 @@ FROM v GROUP BY day
 PAGE_VIEW_VALIDATE_DUCKDB_SQL = _VIEWS_DUCKDB + """
 SELECT v.line_id, view_time, day, visitor_id, fields FROM v JOIN f USING (line_id)
 """
+
+VISITOR_WEEKLY_RETENTION_DUCKDB_SQL = _VIEWS_DUCKDB + """
+, w AS (SELECT DISTINCT visitor_id, date_trunc('week', TRY_CAST(day AS DATE))::DATE AS week FROM v
+        WHERE trim(visitor_id) <> '' AND regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(day AS DATE) IS NOT NULL),
+o AS (SELECT *, min(week) OVER (PARTITION BY visitor_id) AS cohort_week FROM w)
+SELECT cohort_week, ((week - cohort_week) / 7)::INTEGER AS weeks_later, count(*)::BIGINT AS visitors,
+       max(count(*)) OVER (PARTITION BY cohort_week)::BIGINT AS cohort_size
+FROM o GROUP BY cohort_week, week
+"""
+
+# Exact, where the report estimates.
+VISITOR_REACH_DUCKDB_SQL = _VIEWS_DUCKDB + """
+, d AS (SELECT TRY_CAST(day AS DATE) AS day, CASE WHEN trim(visitor_id) <> '' THEN visitor_id END AS visitor FROM v
+        WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(day AS DATE) IS NOT NULL),
+u AS (SELECT DISTINCT day, visitor FROM d)
+SELECT t.day, count(DISTINCT CASE WHEN u.day > t.day - 7 THEN u.visitor END)::BIGINT AS uv_7d, count(DISTINCT u.visitor)::BIGINT AS uv_30d
+FROM (SELECT DISTINCT day FROM u) t JOIN u ON u.day > t.day - 30 AND u.day <= t.day GROUP BY t.day
+"""

@@ -9,13 +9,15 @@ and the written total is kept as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickweb import schemas
 from tickweb.functions.numbers import int_text
 from tickweb.functions.text import jvm_split
 from tickweb.operators.ranking import smallest_n_list, top_n_per_group, with_position
+from tickweb.sources.readers import scan_delimited
 from tickweb.sources.tables import read_table
 
 HEADER_WORD = "考号"
@@ -119,9 +121,45 @@ def class_total_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("class_name").agg(F.sum("total").cast("bigint").alias("total_sum"))
 
 
+# --- score sheets as delimited files ------------------------------------------------------
+
+SHEET_FIELDS = schemas.SCORE_COLUMNS[3:]
+
+
+def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of tab-delimited sheets in one directory each, which names the sheet (``7`` or ``sheet_id=7``)."""
+    text = T.StructType([T.StructField(name, T.StringType()) for name in [*SHEET_FIELDS, "line"]])
+    sheet = F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1).try_cast("bigint")
+    rows = (scan_delimited(spark, f"{folder.rstrip('/')}/*", text, rest="line").withColumn("sheet_id", sheet)
+            .where(~F.coalesce(F.col(SHEET_FIELDS[0]).startswith(HEADER_WORD), F.lit(False))))
+    indented = F.coalesce(F.col(SHEET_FIELDS[0]).startswith(" "), F.lit(False))
+    repaired = lambda c: F.when(indented, F.replace(c, F.lit(" "), F.lit(""))).otherwise(F.col(c))
+    fixed = rows.select("sheet_id", *[repaired(c).alias(c) for c in text.names])
+    # A line with fewer or more fields than the schema comes whole too; only what stands in it after the eighth field is of interest.
+    fits = (F.coalesce(F.col(SHEET_FIELDS[-2]), F.col(SHEET_FIELDS[-1]), F.lit("")) != "") & ~F.coalesce(F.col("line"), F.lit("")).rlike(r"\A([^\t]*\t){8}\t*[^\t]")
+    typed = [F.col(c) if c in ("name", "rank_change") else int_text(F.col(c)).alias(c) for c in SHEET_FIELDS]
+    return fixed.where(fits).select("sheet_id", *typed)
+
+
+def recheck_sheets(rows: DataFrame) -> DataFrame:
+    """Every different row of a sheet, with whether its written total and class rank agree with the three subject scores.
+
+    Equal points may share a rank or split it. Rows without a sum are ranked by their written total. A sheet is ranked by
+    its different points, which stay few however many rows it has.
+    """
+    own = rows.distinct().withColumn("total_sum", sum((F.col(s).cast("bigint") for s in SUBJECTS[1:]), F.col(SUBJECTS[0]).cast("bigint")))
+    own = own.withColumn("points", F.coalesce("total_sum", F.col("total").cast("bigint")))
+    as_many = F.sum("n").over(Window.partitionBy("sheet_id").orderBy(F.desc("points")))
+    places = (own.where("points IS NOT NULL").groupBy("sheet_id", "points").agg(F.count("*").alias("n"))
+              .withColumn("as_many", as_many).withColumn("more", F.col("as_many") - F.col("n")))
+    ranked = own.join(places.withColumnsRenamed({"sheet_id": "s", "points": "p"}), F.col("sheet_id").eqNullSafe(F.col("s")) & (F.col("points") == F.col("p")), "left")
+    return ranked.select("sheet_id", "exam_no", "name", "total", "total_sum", (F.col("total") == F.col("total_sum")).alias("total_ok"), "class_rank",
+                         ((F.col("class_rank") > F.col("more")) & (F.col("class_rank") <= F.col("as_many"))).alias("rank_ok"))
+
+
 # --- reference SQL (DuckDB) used to check the reports over the same tables ----------------
 
-_CLEAN_ROWS_DUCKDB = """
+CLEAN_ROWS_DUCKDB = """
 WITH b AS (SELECT sheet_id, line_no, class_name,
                   CASE WHEN starts_with(value, ' ') THEN replace(value, ' ', '') ELSE value END AS line
            FROM score_lines WHERE NOT starts_with(value, '考号')),
@@ -139,28 +177,28 @@ r AS (SELECT sheet_id, line_no, class_name,
       FROM f WHERE len(f) IN (7, 8))
 """
 
-SCORE_SHEET_CLEAN_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SCORE_SHEET_CLEAN_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + """
 SELECT sheet_id, line_no, class_name, exam_no, name, chinese, math, english, total, class_rank, rank_change FROM r
 """
 
-CLASS_SIZES_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + "SELECT class_name, count(*)::BIGINT AS n FROM r GROUP BY class_name"
+CLASS_SIZES_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + "SELECT class_name, count(*)::BIGINT AS n FROM r GROUP BY class_name"
 
-CLASS_TOTAL_SUMS_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + (
+CLASS_TOTAL_SUMS_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + (
     "SELECT class_name, sum(total)::BIGINT AS total_sum FROM r GROUP BY class_name")
 
-SCORE_ORDER_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SCORE_ORDER_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + """
 SELECT row_number() OVER (ORDER BY total NULLS LAST, math NULLS LAST, exam_no NULLS LAST, sheet_id, line_no)::BIGINT
          AS position, sheet_id, line_no, exam_no, name, total, math
 FROM r
 """
 
-SCORE_SECONDARY_SORT_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SCORE_SECONDARY_SORT_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + """
 SELECT row_number() OVER (ORDER BY math NULLS LAST, english NULLS LAST, sheet_id, line_no)::BIGINT AS position,
        sheet_id, line_no, math, english
 FROM r
 """
 
-SUBJECT_TOP_K_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+SUBJECT_TOP_K_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + """
 , u AS (SELECT sheet_id, line_no, exam_no, name, 'chinese' AS subject, chinese AS score FROM r
         UNION ALL SELECT sheet_id, line_no, exam_no, name, 'math', math FROM r
         UNION ALL SELECT sheet_id, line_no, exam_no, name, 'english', english FROM r)
@@ -171,18 +209,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY subject
 WHERE rank <= 5
 """
 
-CLASS_TOP3_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+CLASS_TOP3_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + """
 SELECT class_name, rank::INTEGER AS rank, total
 FROM (SELECT class_name, total, row_number() OVER (PARTITION BY class_name ORDER BY total DESC) AS rank
       FROM r WHERE total IS NOT NULL)
 WHERE rank <= 3
 """
 
-CLASS_BOTTOM3_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+CLASS_BOTTOM3_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + """
 SELECT class_name, list_sort(list(total))[1:3] AS totals FROM r WHERE total IS NOT NULL GROUP BY class_name
 """
 
-CLASS_MEMBERS_DUCKDB_SQL = _CLEAN_ROWS_DUCKDB + """
+CLASS_MEMBERS_DUCKDB_SQL = CLEAN_ROWS_DUCKDB + """
 SELECT class_name, coalesce(list_sort(list(name COLLATE "C") FILTER (WHERE name IS NOT NULL)), []) AS members
 FROM r GROUP BY class_name
 """

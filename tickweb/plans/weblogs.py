@@ -358,6 +358,27 @@ def access_log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(parse_requests(access_lines(spark, data_dir, with_load_day=False)))
 
 
+def page_flow(requests: DataFrame) -> DataFrame:
+    """How often each page is followed by another within a visit; ``next_page`` is null where the visit ends.
+
+    Requests of one address and second are put in order by themselves. An address is then followed through its
+    distinct seconds, by the first and last page of each, so a crawler's requests are not sorted in one task.
+    """
+    # Copies of a line share address and second, so one shuffle serves the copies and the order.
+    slim = requests.select("line_id", "ip", "ts", "page").repartition("ip", "ts").distinct()
+    within = (slim.select("page", F.lead(F.struct("page")).over(Window.partitionBy("ip", "ts").orderBy("line_id")).alias("next"))
+              .where("next IS NOT NULL").select("page", "next.page"))
+    seconds = slim.groupBy("ip", "ts").agg(F.min_by("page", "line_id").alias("first_page"), F.max_by("page", "line_id").alias("page"))
+    in_order = Window.partitionBy("ip").orderBy("ts")
+    goes_on = F.lead("ts").over(in_order) - F.col("ts") <= F.expr("INTERVAL 30 MINUTES")
+    between = seconds.select("page", F.when(goes_on, F.lead("first_page").over(in_order)))
+    return within.union(between).toDF("page", "next_page").groupBy("page", "next_page").agg(F.count("*").alias("n"))
+
+
+def visit_page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_flow(parse_requests(access_lines(spark, data_dir, with_load_day=False)))
+
+
 def hourly_status_profile(requests: DataFrame) -> DataFrame:
     """Valid requests per wall-clock hour of day and status class (2xx, 3xx, 4xx, 5xx, ...).
 
@@ -576,3 +597,26 @@ ACCESS_HOURLY_PROFILE_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + """
 SELECT hour(ts)::INTEGER AS hour, substr(status_txt, 1, 1) || 'xx' AS status_class, count(*)::BIGINT AS hits
 FROM c WHERE reason IS NULL GROUP BY 1, 2
 """
+
+PV_UV_EVERY_PERIOD_DUCKDB_SQL = _ACCESS_CLASSIFIED_DUCKDB + " UNION ALL ".join(f"""
+SELECT '{grain}' AS grain, date_trunc('{grain}', ts)::DATE AS period_start, count(*)::BIGINT AS pv, count(DISTINCT ip)::BIGINT AS uv
+FROM c WHERE reason IS NULL GROUP BY 2""" for grain in ("day", "month", "year"))
+
+IP_HITS_DUCKDB_SQL = f"SELECT day, ip, hits FROM ({DAILY_IP_HITS_DUCKDB_SQL})"
+
+_VISITS_DUCKDB = _ACCESS_CLASSIFIED_DUCKDB + r"""
+, r AS (SELECT line_id, ip, ts, regexp_extract(value, '^[^ ]+ [^ ]+ [^ ]+ \[[^\]]*\] "[^ ]+ ([^ ]+) ', 1) AS page,
+               lag(ts) OVER (PARTITION BY ip ORDER BY ts, line_id) AS before FROM c WHERE reason IS NULL),
+g AS (SELECT *, sum(CASE WHEN ts - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END) OVER (PARTITION BY ip ORDER BY ts, line_id) AS visit FROM r)
+"""
+
+ACCESS_LOG_SESSIONS_DUCKDB_SQL = _VISITS_DUCKDB + """
+SELECT ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*)::BIGINT AS requests, count(DISTINCT page)::BIGINT AS pages,
+       date_diff('second', min(ts), max(ts))::BIGINT AS duration_s
+FROM g GROUP BY ip, visit
+"""
+
+VISIT_PAGE_FLOW_DUCKDB_SQL = _VISITS_DUCKDB + """
+SELECT page, next_page, count(*)::BIGINT AS n
+FROM (SELECT page, lead(page) OVER (PARTITION BY ip, visit ORDER BY ts, line_id) AS next_page FROM g) GROUP BY ALL
+"""

@@ -13,11 +13,15 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
-                   header: bool = False) -> DataFrame:
-    """Delimited text with a declared schema; quotes are not special (sheets hold raw text)."""
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("header", str(header).lower()).option("quote", "")
-            .option("mode", "PERMISSIVE").csv(path))
+                   header: bool = False, rest: str | None = None) -> DataFrame:
+    """Delimited text with a declared schema; quotes are not special (sheets hold raw text).
+
+    With ``header`` the first line of every file is skipped. Lines that do not fit the schema are kept as far as they do, and
+    stand whole in the text column ``rest``, if the schema has one.
+    """
+    reader = (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower()).option("quote", "")
+              .option("mode", "PERMISSIVE"))
+    return (reader.option("columnNameOfCorruptRecord", rest) if rest else reader).csv(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
