@@ -36,6 +36,8 @@ FREEDOM = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "publi
            "reserved": 0.0}
 UNKNOWN = 0.5
 BINDS = {"or": 1, "and": 2, "with": 3}
+# Identifiers hold a digit, a hyphen or two capitals, or are all capitals; other words do not go on with an expression.
+IDENTIFIER = re.compile(r".*([0-9-]|[A-Z].*[A-Z])|[A-Z]\Z|(?i:(mit|isc|unlicense|zlib|ruby|vim|curl)\Z)")
 
 
 def freedom(label: str) -> float:
@@ -52,11 +54,11 @@ def automaton() -> ahocorasick.Automaton:
 
 
 def evaluate(expression: str) -> tuple[list[str], float] | None:
-    """Licences of an expression and how freely it lets a text be reused; None if it is malformed.
+    """Licences of an expression and how freely it lets a text be reused; None if it names none.
 
     ``or`` leaves the choice (the freest counts), ``and`` binds to both (the strictest counts), and
     ``with`` adds an exception that eases its licence by half of what it withholds. The expression ends
-    where no operator follows an operand.
+    where no operator follows an operand, or no identifier an operator; what is left open there is dropped.
     """
     values: list[float] = []
     pending: list[str] = []
@@ -72,8 +74,8 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
         if operand:
             if word == "(":
                 pending.append(word)
-            elif word in BINDS or word == ")":
-                return None
+            elif word in BINDS or word == ")" or values and not IDENTIFIER.match(term[0]):
+                break
             else:
                 if not (pending and pending[-1] == "with"):
                     names.append(word.rstrip(".:"))
@@ -90,10 +92,15 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
             pending.pop()
         else:
             break
-    if operand or "(" in pending:
+    if not values:
         return None
+    while operand:  # an operator without its second operand, and brackets opened after it
+        operand = pending.pop() == "("
     while pending:
-        apply()
+        if pending[-1] == "(":
+            pending.pop()
+        else:
+            apply()
     return names, values[0]
 
 
@@ -108,21 +115,22 @@ def scan(text: str | None, phrases: ahocorasick.Automaton) -> dict:
     """Words, places of base phrases, labels and score of one text."""
     words = WORD.findall(lower_ascii(text or ""))
     stream = f" {' '.join(words)} "
-    places, base, labels, scores, tagged = [], set(), set(), [], False
+    places, base, labels, tagged = [], set(), set(), False
+    before = at = 0  # blanks up to a place in the stream; one leads every word
     for end, phrase in phrases.iter(stream):
         if phrase in BASE:
-            places.append(stream.count(" ", 0, end - len(phrase) - 1))
+            before, at = before + stream.count(" ", at, end), end
+            places.append(before - phrase.count(" ") - 1)
             base.add(BASE[phrase])
         elif phrase == TAG:
             tagged = True
         else:
             labels.add(NOTICES[phrase])
+    scores = [freedom(label) for label in base | labels]
     if tagged:
         for found in filter(None, map(evaluate, expressions(text))):
             labels.update(found[0])
             scores.append(found[1])
-    named = base | labels if not scores else base
-    scores += [freedom(label) for label in named]
     return {"n_words": len(words), "places": places, "base_labels": sorted(base), "labels": sorted(base | labels),
             "score": min(scores, default=UNKNOWN)}
 

@@ -2,18 +2,21 @@
 
 A page's markup marks much of what surrounds an article: menus, footers, forms, adverts. What is left
 still holds template text that no tag gives away. It is found by its repetition: the words of a host's
-pages are put in one stream and its suffixes are sorted by their first words; neighbours in that order
-with equal beginnings are repeated substrings. Words covered by such substrings on nearly every distinct
-page of the host are template text and go; all other runs of words stay. Texts that a few pages copy from
-each other are not template text and stay too.
-
-A host's pages are dealt to parts of bounded size. Template text is on nearly every page, so each part
-shows it, and no task holds a large host whole.
+pages are put in one stream and its suffixes are sorted; neighbours in that order with equal beginnings
+are repeated substrings. Words covered by substrings of eight words and more on nearly every distinct page of
+the host are template text and go; all other runs of words stay. Texts that a few pages copy from each other
+are not template text and stay too. A longer substring covers the same words as those of eight words inside it,
+which stand on the same pages. So suffixes are sorted by eight words, and no further.
+
+A host's distinct pages are dealt to parts of bounded number by a hash. Each part counts its pages for every substring that
+most of them hold, and the sums over the host decide for all of its pages alike.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -22,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGES_PER_PART = 400
-HOSTS_SENT = 500_000     # hosts of several parts that may be sent to every task; more are joined by a shuffle
-FEWEST_PAGES = 10        # distinct pages needed to tell template text by repetition
-TEMPLATE_SHARE = 0.8     # of the distinct pages that must hold it
+FEWEST_PAGES = 10        # distinct pages that must hold template text, and
+TEMPLATE_SHARE = 0.8     # their share of the host's
+PART_SHARE = 0.5         # a part counts what so many of its pages hold; at random, template text can't fall below it
 LONG = 8                 # words of a repeated substring, a power of two
 
 ASIDE_TAGS = {"script", "style", "nav", "footer", "aside", "form", "noscript", "template", "iframe", "svg", "select",
@@ -38,6 +41,7 @@ ASIDE_NAMES = re.compile(
     r"share|sharing|social|related|recommended|widget|pagination|pager|skip-link)(?![a-z])")
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 MAIN_TAGS = {"article", "main"}
+FOREIGN_TAGS = {"svg", "math"}
 # Elements whose closing tag may be left out: what each opening tag closes, unless one of the others was opened since.
 CELLS, ROWS = {"td", "th"}, {"tr", "td", "th"}
 HOLDERS = {"ul", "ol", "menu", "dl", "table", "td", "th", "caption", "button", "object", "template", "select", "nav", "article", "section",
@@ -108,6 +112,8 @@ class Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN_TAGS or self.last(FOREIGN_TAGS) >= 0:  # elsewhere HTML takes no notice of the slash
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
@@ -130,50 +136,87 @@ def text_blocks(html: str | None) -> list[str]:
     return article or [text for _, text in parser.found]
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray, least: int) -> np.ndarray:
-    """Which words lie in a substring of LONG words found on at least ``least`` pages.
+@lru_cache(maxsize=500_000)
+def word_code(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) & 0xFFFF
+
+
+def codes(blocks: list[str]) -> np.ndarray:
+    """Two bytes for each word; eight words in a row are told apart by sixteen."""
+    return np.array([word_code(w) for b in blocks for w in b.split(" ")], "<u2")
+
 
-    ``words`` numbers the words of the stream; ``page`` numbers the page of each. The suffixes are
-    sorted by their first word, then by twice as many words each time.
+def substring_keys(words: np.ndarray) -> np.ndarray:
+    """A 64-bit key of the LONG words from each place on."""
+    if len(words) < LONG:
+        return np.zeros(0, np.int64)
+    keys, step = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
+    while step < LONG:
+        keys = (keys[:-step] ^ keys[:-step] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + keys[step:]
+        step *= 2
+    return keys.view(np.int64)
+
+
+def repeated(pages: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the substrings of LONG words on at least ``least`` of the pages, and on how many.
+
+    The suffixes of the pages' joined words are sorted by their first word, then by twice as many words each time.
     """
-    n, covered = len(words), np.zeros(len(words) + LONG, bool)
+    words, page = np.concatenate(pages), np.repeat(np.arange(len(pages)), [len(p) for p in pages])
+    n = len(words)
+    within = np.flatnonzero(page[:max(n - LONG + 1, 0)] == page[LONG - 1:])  # a substring may not run on into the next page
+    if not len(within):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     rank, length = words.astype(np.int64), 1
     while length < LONG:
         following = np.full(n, -1, np.int64)
         following[:-length] = rank[length:]
-        _, rank = np.unique(rank * (n + 2) + following + 1, return_inverse=True)
+        _, rank = np.unique(rank * (max(n, 1 << 16) + 2) + following + 1, return_inverse=True)
         length *= 2
-    within = np.zeros(n, bool)  # a substring may not run on into the next page
-    within[:n - LONG + 1] = page[:n - LONG + 1] == page[LONG - 1:]
-    at = np.flatnonzero(within)
-    seen = np.unique(rank[at] * (page.max() + 1) + page[at]) // (page.max() + 1)
-    common = np.bincount(seen, minlength=n) >= least
-    starts = at[common[rank[at]]]
+    held = np.unique(rank[within] * len(pages) + page[within]) // len(pages)
+    counts = np.bincount(held, minlength=n)
+    places = within[np.unique(rank[within], return_index=True)[1]]
+    places = places[counts[rank[places]] >= least]
+    return substring_keys(words)[places], counts[rank[places]]
+
+
+def without_template(blocks: list[str], template: np.ndarray) -> str:
+    """A page's blocks, joined by blank lines, without the words covered by the substrings with these keys."""
+    starts = np.flatnonzero(np.isin(substring_keys(codes(blocks)), template))
+    split = [b.split(" ") for b in blocks]
+    covered = np.zeros(sum(map(len, split)), bool)
     for i in range(LONG):
         covered[starts + i] = True
-    return covered[:n]
-
-
-def without_template(pages: list[list[str]]) -> list[str]:
-    """The text of each page of one host, its blocks joined by blank lines, without the words they have in common."""
-    different = {tuple(blocks): i for i, blocks in enumerate(pages)}  # copies of a page count once
-    if len(different) >= FEWEST_PAGES:
-        numbers: dict[str, int] = {}
-        split = {blocks: [b.split(" ") for b in blocks] for blocks in different}
-        words = np.fromiter((numbers.setdefault(w, len(numbers)) for bs in split.values() for b in bs for w in b), np.int64)
-        sizes = [sum(map(len, bs)) for bs in split.values()]
-        if len(words) > LONG:
-            covered = repeated_words(words, np.repeat(np.arange(len(sizes)), sizes), int(np.ceil(TEMPLATE_SHARE * len(sizes))))
-            if covered.any():
-                at, cleaned = 0, {}
-                for blocks, bs in split.items():
-                    kept = []
-                    for b in bs:
-                        kept.append(" ".join(w for w, gone in zip(b, covered[at:at + len(b)]) if not gone))
-                        at += len(b)
-                    cleaned[blocks] = "\n\n".join(filter(None, kept))
-                return [cleaned[tuple(blocks)] for blocks in pages]
-    return ["\n\n".join(blocks) for blocks in pages]
+    at, kept = 0, []
+    for words in split:
+        kept.append(" ".join(w for w, gone in zip(words, covered[at:at + len(words)]) if not gone))
+        at += len(words)
+    return "\n\n".join(filter(None, kept))
+
+
+def template_keys(pages: DataFrame) -> DataFrame:
+    """The template text of every ``host`` that has any, as ``keys`` of its substrings. ``pages`` has host and html."""
+    @F.pandas_udf("binary")
+    def packed(html: pd.Series) -> pd.Series:
+        return html.map(lambda h: codes(text_blocks(h)).tobytes())
+
+    parts = pages.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") >= FEWEST_PAGES)
+    parts = parts.select("host", F.ceil(F.col("n") / PAGES_PER_PART).alias("parts"))
+    coded = pages.join(parts, "host").select("host", "parts", packed("html").alias("words"))
+    # Copies of a page count once, and meet before any task holds a part.
+    distinct = coded.groupBy("host", "parts", F.xxhash64("words").alias("page")).agg(F.first("words").alias("words"))
+    dealt = distinct.select("host", F.pmod("page", "parts").alias("part"), "words")
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        keys, pages = repeated([np.frombuffer(w, "<u2") for w in group["words"]], int(np.ceil(PART_SHARE * len(group))))
+        return pd.DataFrame({"host": group["host"].iloc[0], "key": pd.array([None, *keys.tolist()], "Int64"), "pages": [len(group), *pages.tolist()]})
+
+    counted = dealt.groupBy("host", "part").applyInPandas(count, "host string, key long, pages long").groupBy("host", "key").agg(F.sum("pages").alias("pages"))
+    # What so many pages hold is no longer than an average page, and a little more.
+    held = counted.groupBy("host").agg(F.max(F.when(F.col("key").isNull(), F.col("pages"))).alias("all"),
+                                       F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "pages"))).alias("found"))
+    least = F.greatest(F.lit(FEWEST_PAGES), F.col("all") * TEMPLATE_SHARE)
+    return held.select("host", F.filter("found", lambda f: f.pages >= least)["key"].alias("keys")).where(F.size("keys") > 0)
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -183,19 +226,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     null and empty pages and those without an article. Repeated rows each get a row. Pages without a
     host in their url are cleaned together. An empty table gives an empty result.
     """
-    blocks = F.pandas_udf(lambda html: html.map(text_blocks), "array<string>")
+    @F.pandas_udf("string")
+    def clean(html: pd.Series, keys: pd.Series) -> pd.Series:
+        blocks = html.map(text_blocks)
+        return pd.Series(["\n\n".join(b) if k is None else without_template(b, k) for b, k in zip(blocks, keys)], dtype=object)
+
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    own = pages.select(F.col(id_col), F.col(url_col), host.alias("__host"), F.col(html_col).alias("__html"))
-    # Only hosts of several parts need their number, so the pages need no shuffle of their own to get it.
-    parts = own.groupBy("__host").agg(F.ceil(F.count("*") / PAGES_PER_PART).alias("__parts")).where("__parts > 1")
-    large = F.broadcast(parts) if parts.limit(HOSTS_SENT + 1).count() <= HOSTS_SENT else parts
-    dealt = own.join(large, "__host", "left").withColumn(
-        "__part", F.pmod(F.xxhash64(id_col, "__html"), F.coalesce("__parts", F.lit(1))))
-
-    def clean(group: pd.DataFrame) -> pd.DataFrame:
-        texts = without_template([list(b) for b in group["__blocks"]])
-        return pd.DataFrame({id_col: group[id_col], url_col: group[url_col], "text": texts})
-
-    types = dict(pages.select(id_col, url_col).dtypes)
-    split = dealt.select(id_col, url_col, "__host", "__part", blocks("__html").alias("__blocks"))
-    return split.groupBy("__host", "__part").applyInPandas(clean, f"`{id_col}` {types[id_col]}, `{url_col}` {types[url_col]}, text string")
+    own = pages.select(F.struct(F.col(id_col), F.col(url_col)).alias("row"), host.alias("host"), F.col(html_col).alias("html"))
+    found = own.join(template_keys(own.select("host", "html")), "host", "left")
+    return found.select("row.*", clean("html", "keys").alias("text"))

@@ -34,7 +34,9 @@ LINE = re.compile(rf"{BREAK}*+([A-Za-z0-9+/]+)")
 # DER sequences start with 0x30: 'M' in base64. OpenSSH keys start with their name.
 BARE_BASE64 = re.compile(r"(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{30,}={0,2}")
 HEX_DER = re.compile(r"30[0-9A-Fa-f]{62,}")
-SIGNED = re.compile(r"e[wy][A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# The first part of a signed token, and the end of the two others. Only whole parts are tried, so long ones are read once.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?=\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+())")
+HEADER = re.compile(r"e[wy][A-Za-z0-9_-]{8,}")
 OPENSSH = b"openssh-key-v1\0"
 
 Span = tuple[int, int, str]
@@ -82,44 +84,51 @@ def is_private_key(data: bytes) -> bool:
     return len(tags) >= 6 and set(tags) == {integers} or tags[:2] == [integers, octets] and len(tags) > 2
 
 
-def key_size(data: bytes) -> int | None:
-    """Bytes of the key that ``data`` begins, 0 if it begins none, None if that takes more of it to tell."""
+def key_size(data: bytearray) -> Iterator[int | None]:
+    """Bytes of the key that ``data`` begins, 0 if it begins none.
+
+    Yields None while that takes more of it to tell, and goes on where it stopped once ``data`` has grown.
+    """
     if data.startswith(OPENSSH):
-        at, fields = len(OPENSSH), 3  # cipher, key derivation and its options
-        while fields:
-            if at + 4 > len(data):
-                return None
-            at, fields = at + 4 + int.from_bytes(data[at:at + 4], "big"), fields - 1
-        fields = int.from_bytes(data[at:at + 4], "big") + 1  # the public keys and the private part
-        at += 4
-        while fields:
-            if at + 4 > len(data):
-                return None
-            at, fields = at + 4 + int.from_bytes(data[at:at + 4], "big"), fields - 1
-        return at
+        at = len(OPENSSH)
+        for fields in (3, 2):  # cipher, key derivation and its options; the public key and the private part
+            for _ in range(fields):
+                while at + 4 > len(data):
+                    yield None
+                at += 4 + int.from_bytes(data[at:at + 4], "big")
+            if fields == 3:
+                while at + 4 > len(data):
+                    yield None
+                if int.from_bytes(data[at:at + 4], "big") != 1:  # the number of keys
+                    yield 0
+                at += 4
+        yield at
     length, size = data[1], data[1] & 0x7F
     if length < 0x80:
-        return 2 + length
-    return 2 + size + int.from_bytes(data[2:2 + size], "big") if 1 <= size <= 4 and data[2 + size] in (0x02, 0x30) else 0
+        yield 2 + length
+    yield 2 + size + int.from_bytes(data[2:2 + size], "big") if 1 <= size <= 4 and data[2 + size] in (0x02, 0x30) else 0
 
 
 def wrapped_key(text: str, start: int) -> int | None:
     """End of the private key that begins at ``start`` and runs over several lines; its own lengths say where it ends."""
-    lines, count, needed, at = [], 0, None, start
+    data, rest, count, needed, at, sizes = bytearray(), "", 0, None, start, None
     while needed is None or count < needed:
         line = LINE.match(text, at)
         if not line:
             return None
-        lines.append(line[1])
+        rest += line[1]
         count, at = count + len(line[1]), line.end()
+        whole = len(rest) & ~3
+        data += base64.b64decode(rest[:whole])
+        rest = rest[whole:]
         if needed is None:
-            joined = "".join(lines)
-            size = key_size(base64.b64decode(joined[:len(joined) & ~3]))
+            sizes = sizes or key_size(data)
+            size = next(sizes)
             if size is not None:
                 needed = -(-size * 4 // 3)
                 if not size or needed > len(text) - start:
                     return None
-    if count != needed or not is_private_key(decoded("".join(lines)) or b""):
+    if count != needed or not is_private_key(bytes(data) + (decoded(rest) or b"")):
         return None
     return at + len(re.compile("={0,2}").match(text, at)[0])
 
@@ -132,15 +141,24 @@ def decoded(text: str, urlsafe: bool = False) -> bytes | None:
         return None
 
 
-def is_signed_token(token: str) -> bool:
-    """Whether the part before the first dot is a JSON object that names a signing algorithm."""
+def is_token_header(part: str) -> bool:
+    """Whether the first part of a token is a JSON object that names a signing algorithm."""
     try:
-        header = json.loads(decoded(token.split(".")[0], urlsafe=True) or b"")
+        header = json.loads(decoded(part, urlsafe=True) or b"")
     except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def signed_tokens(text: str) -> Iterator[Span]:
+    end = 0
+    for part in SIGNED.finditer(text):
+        header = HEADER.search(text, part.start(), part.end())
+        if header and header.start() >= end and is_token_header(header[0]):
+            end = part.end(1)
+            yield header.start(), end, "token"
+
+
 def patterned(text: str) -> list[Span]:
     """Spans of the three plain patterns."""
     spans = []
@@ -168,7 +186,7 @@ def confirmed(text: str) -> list[Span]:
         digits = m.group()
         if is_private_key(bytes.fromhex(digits[:len(digits) & ~1])):
             spans.append((m.start(), m.end(), "key"))
-    return spans + [(m.start(), m.end(), "token") for m in SIGNED.finditer(text) if is_signed_token(m.group())]
+    return spans + list(signed_tokens(text))
 
 
 def find_secrets(text: str | None) -> list[Span]:

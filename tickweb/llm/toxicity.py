@@ -15,6 +15,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -33,14 +34,14 @@ ALIKE = 0.5                    # landmarks are less alike than this
 FEWEST_SENTENCES = 4           # sentences of toxic documents that must hold a telling word
 GAP, DECAY = 3, 0.75           # largest step between two characters; weight of each character in a gap
 POWER = 2                      # of the likeness; a power of a kernel is a kernel, and sets close words apart
-LETTERS = 41                   # character classes: a-z, the rest by remainder, and the start of a word
+LETTERS = 64                   # character classes: a-z, the rest by remainder, and the start of a word
 WORST_WORDS = 3                # words that a document is judged by
 WORDS_KEPT = 300_000
 SPACED = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_](?!\S)")
 EDGES = " .,;:!?\"'()[]{}*#$%&|<>-_"
 START = "\1"                   # stands before each word, so that stems count more than endings
 STEPS = [(i, j, DECAY ** (i + j - 2)) for i in range(1, GAP + 1) for j in range(1, GAP + 1)]
-CLASSES = np.array([0 if b == 0 else LETTERS - 1 if b == ord(START) else b - 96 if 97 <= b <= 122 else 27 + b % 13 for b in range(256)], np.int64)
+OTHERS = LETTERS - 28          # classes for letters beyond a-z: neighbours in an alphabet differ
 
 
 def tokens(text: str | None) -> list[str]:
@@ -53,16 +54,26 @@ def letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
+@lru_cache(maxsize=1)
+def classes() -> np.ndarray:
+    """The class of each code point, 0 for the end of a word."""
+    points = np.arange(0x110000)
+    found = np.where((points >= ord("a")) & (points <= ord("z")), points - 96, 27 + points % OTHERS)
+    found[0], found[ord(START)] = 0, LETTERS - 1
+    return found.astype(np.uint8)
+
+
 def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row, code and weight of every gapped subsequence of three characters, scaled to its word."""
-    data = [(START + letters(w)).encode("latin-1", "replace") for w in words]
+    data = [START + letters(w) for w in words]
     lengths = np.fromiter(map(len, data), np.int64, len(data))
     for size in np.unique(np.maximum(8, 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(int))).tolist():
         rows = np.flatnonzero((lengths <= size) & (lengths > (size // 2 if size > 8 else 2)))
         step = max(1, 2_000_000 // size)
         for at in range(0, len(rows), step):
             some = rows[at:at + step]
-            chars = CLASSES[np.frombuffer(b"".join(data[r].ljust(size, b"\0") for r in some), np.uint8).reshape(-1, size)]
+            points = "".join(data[r].ljust(size, "\0") for r in some).encode("utf-32-le", "surrogatepass")
+            chars = classes()[np.frombuffer(points, np.uint32)].reshape(-1, size).astype(np.int64)
             n = lengths[some][:, None]
             norm = np.sqrt(sum(np.maximum(n[:, 0] - i - j, 0) * w * w for i, j, w in STEPS))
             for i, j, weight in STEPS:
@@ -71,6 +82,16 @@ def subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.
                 yield some[row], codes[row, col], weight / norm[row]
 
 
+def vector_lengths(words: list[str]) -> np.ndarray:
+    """Length of each word's vector; over 1 where a word repeats its subsequences."""
+    found = [np.concatenate(x) for x in zip(*subsequences(words))]
+    if not found:
+        return np.ones(len(words))
+    keys, at = np.unique(found[0] * LETTERS ** 3 + found[1], return_inverse=True)
+    squares = np.bincount(at, found[2]) ** 2
+    return np.sqrt(np.maximum(np.bincount(keys // LETTERS ** 3, squares, len(words)), 1))
+
+
 @dataclass
 class StringKernel:
     """Likeness of words to a list of landmarks."""
@@ -86,6 +107,7 @@ class StringKernel:
         self.at[codes] = np.arange(len(codes)) + 1
         self.weights = np.zeros((len(codes) + 1, len(self.landmarks)), np.float32)
         np.add.at(self.weights, (rows + 1, found[0]), found[2])
+        self.weights /= vector_lengths(self.landmarks).astype(np.float32)
 
     def likeness(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(self.landmarks)), np.float32)
@@ -95,6 +117,9 @@ class StringKernel:
                 rows = rows[hit]
                 starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
                 out[rows[starts]] += np.add.reduceat(self.weights[at[hit]] * weight[hit, None].astype(np.float32), starts)
+        near = np.flatnonzero(out.max(1) ** POWER >= LEAST_LIKE)  # the others are unlike, whatever their length
+        if len(near):
+            out[near] /= vector_lengths([words[i] for i in near])[:, None]
         return out ** POWER
 
 
@@ -270,7 +295,11 @@ def worst_words(docs: DataFrame, model: ToxicityModel):
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Column:
-    """A column with the chance, 0 to 1, that a document is toxic. Null and empty texts have no words."""
+    """A column with the chance, 0 to 1, that a document is toxic.
+
+    Null and empty texts have no words and score as low as any. Repeated rows score alike; an empty table has no scores.
+    One insult among harmless words is not enough for a document, as words may look like one by chance.
+    """
     if model.kernel is None:
         return F.lit(0.0)
     slope, offset = model.curve
