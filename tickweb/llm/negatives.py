@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickweb.session import shared_dir
+
 BLOCK = 1024       # anchors compared at once
 SHARES = 16        # tasks that share the rows for one block of anchors
 STEP = 2048        # rows whose bounds are held at once
@@ -189,7 +191,8 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
                .groupBy("id").agg(F.min(F.struct("label", "vector")).alias("own")).select("id", "own.*"))
     none = F.lit(None).cast("array<struct<id:long,score:long>>")
     same = search(known, anchors.withColumn("positives", none), True, positives)
-    best = same.groupBy("anchor_id").agg(F.collect_list(F.struct("id", "score")).alias("positives"))
+    shared_dir(rows.sparkSession)  # the second search reads the positives twice
+    best = same.groupBy("anchor_id").agg(F.collect_list(F.struct("id", "score")).alias("positives")).checkpoint()
     other = search(known, anchors.join(best, F.col("id") == F.col("anchor_id")).drop("anchor_id"), False, negatives, percent)
     return other.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score",
                         F.col("score").alias("negative_score"))

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickweb.session import scratch_path
+
 PAGES_PER_PART = 400
 FEWEST_PAGES = 10        # distinct pages that must hold template text, and
 TEMPLATE_SHARE = 0.8     # their share of the host's
@@ -194,6 +196,13 @@ def without_template(blocks: list[str], template: np.ndarray) -> str:
     return "\n\n".join(filter(None, kept))
 
 
+def written(rows: DataFrame, job: str) -> DataFrame:
+    """The rows as a table of their own. Spark knows its size, and sends it to the pages if it is small, instead of shuffling them."""
+    path = scratch_path(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def template_keys(pages: DataFrame) -> DataFrame:
     """The template text of every ``host`` that has any, as ``keys`` of its substrings. ``pages`` has host and html."""
     @F.pandas_udf("binary")
@@ -201,8 +210,8 @@ def template_keys(pages: DataFrame) -> DataFrame:
         return html.map(lambda h: codes(text_blocks(h)).tobytes())
 
     parts = pages.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") >= FEWEST_PAGES)
-    parts = parts.select("host", F.ceil(F.col("n") / PAGES_PER_PART).alias("parts"))
-    coded = pages.join(parts, "host").select("host", "parts", packed("html").alias("words"))
+    parts = written(parts.select("host", F.ceil(F.col("n") / PAGES_PER_PART).alias("parts")), "page_parts")
+    coded = pages.select("host", packed("html").alias("words")).join(parts, "host")
     # Copies of a page count once, and meet before any task holds a part.
     distinct = coded.groupBy("host", "parts", F.xxhash64("words").alias("page")).agg(F.first("words").alias("words"))
     dealt = distinct.select("host", F.pmod("page", "parts").alias("part"), "words")
@@ -233,5 +242,5 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     own = pages.select(F.struct(F.col(id_col), F.col(url_col)).alias("row"), host.alias("host"), F.col(html_col).alias("html"))
-    found = own.join(template_keys(own.select("host", "html")), "host", "left")
+    found = own.join(written(template_keys(own.select("host", "html")), "page_templates"), "host", "left")
     return found.select("row.*", clean("html", "keys").alias("text"))
