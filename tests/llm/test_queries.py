@@ -49,6 +49,14 @@ def test_reports_have_a_row_for_every_document(spark, data_dir, texts, report):
         assert all(r.predicted == (r.score >= 0.3) for r in rows)
 
 
+def test_passages_stand_under_both_documents(spark, tmp_path):
+    shared = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, f"one two three {shared}"), (2, shared), (3, "alone")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 3, 63, 0, 60, 1.0), (2, 1, 0, 60, 3, 63, 1.0)]
+
+
 def test_digests_are_of_whole_texts(spark, data_dir, texts):
     sha = lambda data: hashlib.sha256(data).hexdigest()
     coder = bpe.BytePairs(bpe.read_vocabulary())
