@@ -111,6 +111,32 @@ def test_score_files_are_checked_against_their_sums(spark, tmp_dir):
                      6: (7, "f", 3, True, False)}
 
 
+def test_score_files_are_read_once_for_rows_and_places(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/7")
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")  # so that the plan shows what is reused before it runs
+    try:
+        physical = plan_of(scores.recheck_sheets(scores.read_sheets(spark, tmp_dir))).split("== Physical Plan ==")[1]
+    finally:
+        spark.conf.set(key, previous)
+    assert physical.count("FileScan csv") == 1
+
+
+def test_rows_without_points_or_sheet_take_no_place(spark):
+    def row(sheet, exam_no, mark, total, rank):
+        return (sheet, exam_no, None, mark, mark, mark, total, rank, None)
+
+    rows = [row(1, 1, 50, 150, 1), row(1, 2, None, None, 1), row(1, 3, None, None, None), row(1, 4, 40, 120, 2), row(1, 4, 40, 120, 2),
+            row(1, 5, None, 90, 3), row(None, 6, 30, None, 1), row(None, 7, 20, 60, 1), row(2, None, None, None, 1)]
+    kinds = "sheet_id bigint, exam_no int, name string, chinese int, math int, english int, total int, class_rank int, rank_change string"
+    found = scores.recheck_sheets(spark.createDataFrame(rows, kinds)).collect()
+    assert len(found) == 8
+    assert {(r.sheet_id, r.exam_no): (r.total_sum, r.total_ok, r.rank_ok) for r in found} == {
+        (1, 1): (150, True, True), (1, 2): (None, None, None), (1, 3): (None, None, None), (1, 4): (120, True, True), (1, 5): (None, None, True),
+        (None, 6): (90, None, True), (None, 7): (60, True, False), (2, None): (None, None, None)}
+
+
 def test_message_text_is_decoded_without_trimming(spark):
     at = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
     rows = [(None, bytearray(b" a\xff\n"), "t", 0, 1, at)] * 2

score_files_recheck: read the score files once

Symptom: the score files were opened and parsed twice for one result.
Evidence: two stages of 821 tasks each scanned all files, 12 CPU seconds apiece; 448,696 rows read for 150,056 lines. A filter on points, needed only for the places, was pushed below the shuffle, so the two sides of the join could not share it.
Fix: rows without points stay in the count of places, where they come last and match nothing, so both sides use the same shuffle. Tests cover the single scan and rows without points or sheet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2380 -> 1516 s, shuffle 0.43 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 102 -> 78 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 9191 -> 6255 s, shuffle 2.58 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.52 GB, longest task 556 -> 446 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2102 -> 1638 s, shuffle 0.43 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.09 GB, longest task 93 -> 89 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -150,7 +150,8 @@ def recheck_sheets(rows: DataFrame) -> DataFrame:
     own = rows.distinct().withColumn("total_sum", sum((F.col(s).cast("bigint") for s in SUBJECTS[1:]), F.col(SUBJECTS[0]).cast("bigint")))
     own = own.withColumn("points", F.coalesce("total_sum", F.col("total").cast("bigint")))
     as_many = F.sum("n").over(Window.partitionBy("sheet_id").orderBy(F.desc("points")))
-    places = (own.where("points IS NOT NULL").groupBy("sheet_id", "points").agg(F.count("*").alias("n"))
+    # Rows without points come last, so they take no place from others. Filtering them out here would make Spark read the files once more for it.
+    places = (own.groupBy("sheet_id", "points").agg(F.count("*").alias("n"))
               .withColumn("as_many", as_many).withColumn("more", F.col("as_many") - F.col("n")))
     ranked = own.join(places.withColumnsRenamed({"sheet_id": "s", "points": "p"}), F.col("sheet_id").eqNullSafe(F.col("s")) & (F.col("points") == F.col("p")), "left")
     return ranked.select("sheet_id", "exam_no", "name", "total", "total_sum", (F.col("total") == F.col("total_sum")).alias("total_ok"), "class_rank",
