@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tickweb.functions.text import code_points, jvm_split, text_lines
+from tickweb.functions.text import code_points, folder_label, jvm_split, text_lines
 from tickweb.plans import history, messages, pageviews, scores, symbols, weblogs
 
 
@@ -29,6 +29,14 @@ def test_text_lines_cut_at_each_terminator(spark):
     assert got == [["a", "b", "c", "d"], ["a"], [""], [], [], ["a", "", "b"]]
 
 
+def test_folder_label_is_cut_from_the_end_of_the_path(spark):
+    paths = {"file:/in/7/a.txt": "7", "hdfs://host:1/in/by=x/sheet_id=7/a=b.txt": "7", "file:/in/a=b=c/part": "c", "file:/in/day=/part": "",
+             "file:///part": "", "file:/in/x y%20z/p.gz": "x y%20z"}
+    found = spark.createDataFrame([(p,) for p in paths], "path string").select("path", folder_label("path").alias("label"))
+    assert {r.path: r.label for r in found.collect()} == paths
+    assert "regexp" not in found._jdf.queryExecution().toString().lower()
+
+
 def test_code_points_count_an_emoji_once(spark):
     df = one_col(spark, ["a😀b", "中文", ""])
     got = [r[0] for r in df.select(code_points(F.col("value"))).collect()]

score_files_recheck: cut the sheet's number from the end of the path

Symptom: reading the score files cost far more than parsing their few fields.
Evidence: the stage that scans them took 14 CPU seconds for 149,320 rows. A regular expression searched the whole file path for the folder's name, once per row; on 1.4 million paths of usual length it took 79 CPU seconds, cutting the text from the end 2.
Fix: folder_label cuts the name with built-in text functions. A test covers names with and without equals signs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2380 -> 1516 s, shuffle 0.43 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 102 -> 78 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 9191 -> 6255 s, shuffle 2.58 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.52 GB, longest task 556 -> 446 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2102 -> 1638 s, shuffle 0.43 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.09 GB, longest task 93 -> 89 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -43,3 +43,12 @@ def jvm_split(value: Column | str, sep: str) -> Column:
 def code_points(value: Column | str) -> Column:
     """Each Unicode code point of a string as its own one-character string, in order."""
     return F.regexp_extract_all(_col(value), F.lit("(?s)."), 0)
+
+
+def folder_label(path: Column | str) -> Column:
+    """Name of the folder a file lies in, without what stands before its last equals sign (``day=20240101``).
+
+    Plain cuts from the end: a regular expression would try every character of the path, for every line of the file.
+    """
+    folder = F.substring_index(F.substring_index(_col(path), "/", -2), "/", 1)
+    return F.substring_index(folder, "=", -1)

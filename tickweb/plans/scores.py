@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tickweb import schemas
 from tickweb.functions.numbers import int_text
-from tickweb.functions.text import jvm_split
+from tickweb.functions.text import folder_label, jvm_split
 from tickweb.operators.ranking import smallest_n_list, top_n_per_group, with_position
 from tickweb.sources.readers import scan_delimited
 from tickweb.sources.tables import read_table
@@ -129,7 +129,7 @@ SHEET_FIELDS = schemas.SCORE_COLUMNS[3:]
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of tab-delimited sheets in one directory each, which names the sheet (``7`` or ``sheet_id=7``)."""
     text = T.StructType([T.StructField(name, T.StringType()) for name in [*SHEET_FIELDS, "line"]])
-    sheet = F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1).try_cast("bigint")
+    sheet = folder_label("_metadata.file_path").try_cast("bigint")
     rows = (scan_delimited(spark, f"{folder.rstrip('/')}/*", text, rest="line").withColumn("sheet_id", sheet)
             .where(~F.coalesce(F.col(SHEET_FIELDS[0]).startswith(HEADER_WORD), F.lit(False))))
     indented = F.coalesce(F.col(SHEET_FIELDS[0]).startswith(" "), F.lit(False))
