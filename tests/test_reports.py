@@ -9,6 +9,8 @@ import os
 from contextlib import redirect_stdout
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tickweb import cli, schemas
 from tickweb.plans import history, messages, scores, symbols, weblogs
 from tickweb.sources.readers import scan_jdbc
@@ -43,6 +45,29 @@ def test_raw_log_files_become_a_relational_report(spark, tmp_dir):
     assert [r.value for r in spark.read.text(f"{tmp_dir}/bad").collect()] == ["junk"]
 
 
+def test_text_logs_are_read_once_for_table_and_rejects(spark, tmp_dir, monkeypatch):
+    lines = ['::1 - - [02/JAN/2024:23:59:59 +0800] "GET /a HTTP/1.1" 404 -', '::1 - - [31/Feb/2024:00:00:00 +0800] "GET /b HTTP/1.1" 200 1',
+             '::1 - bob [02/Jan/2024:00:00:00 +0800] "GET /c HTTP/1.1" 200 99 "-" "agent"', "", "junk ] line"]
+    os.makedirs(f"{tmp_dir}/in/day=20240102")
+    with open(f"{tmp_dir}/in/day=20240102/a.log", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines))
+    read, text_log_lines = spark.sparkContext.accumulator(0), weblogs.text_log_lines
+
+    def count(value):
+        read.add(1)
+        return value
+
+    counted = F.udf(count, "string").asNondeterministic()
+    monkeypatch.setattr(weblogs, "text_log_lines", lambda *a: text_log_lines(*a).withColumn("value", counted("value")))
+    assert weblogs.load_text_logs(spark, f"{tmp_dir}/in", f"{tmp_dir}/table", f"{tmp_dir}/bad") == {"parsed": 2, "rejected": 3}
+    assert read.value == len(lines)
+    assert sorted(r.value for r in spark.read.text(f"{tmp_dir}/bad/*").collect()) == sorted([lines[1], *lines[3:]])
+    found = {r.page: tuple(r)[:7] + tuple(r)[9:] for r in weblogs.read_text_table(spark, f"{tmp_dir}/table").collect()}
+    assert found == {
+        "/a": ("20240102", "::1", "-", "-", dt.datetime(2024, 1, 2, 23, 59, 59), "02/JAN/2024:23:59:59 +0800", "20240102235959", "HTTP/1.1", 404, None),
+        "/c": ("20240102", "::1", "-", "bob", dt.datetime(2024, 1, 2), "02/Jan/2024:00:00:00 +0800", "20240102000000", "HTTP/1.1", 200, 99)}
+
+
 def test_a_reply_is_parsed_once_for_its_bars(spark):
     replies = spark.createDataFrame([], schemas.HISTORY_REPLIES)
     physical = plan_of(history.replies_to_bars(replies)).split("== Physical Plan ==")[1]

access_log_text_load: read and check the log files once

Symptom: the load read all log files twice and matched and timed every line twice, for the rejects and again for the table.
Evidence: two stages with 1,400,000 rows in each; 5,598,631 rows read in all.
Fix: the checked lines, with their time, stay on the executors' disks until both writes are done; the table's columns are then cut from them. Keeping all columns instead was tried and saved no CPU. access_files_hits_report uses the same load. A test counts how often lines are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1615 -> 1102 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.19 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8171 -> 3529 s, shuffle 4.72 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 24.68 -> 19.26 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1720 -> 1015 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.19 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -16,7 +16,7 @@ deduplicating shuffle narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweb import schemas
@@ -44,17 +44,26 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     v = F.col("value")
     shaped = F.coalesce(v.rlike(ACCESS_LINE), F.lit(False))
-    head = F.substring_index(v, " ", 3)                                 # ip ident user
-    after_bracket = F.substring(v, F.length(head) + 3, F.lit(1 << 30))  # time] "m p proto" ...
-    time_raw = F.substring_index(after_bracket, "]", 1)
-    request = F.substring(after_bracket, F.length(time_raw) + 4, F.lit(1 << 30))
-    parts = F.split(request, " ", 6)                                    # m, p, proto", status, bytes, rest
+    ts = log_time_to_ts(F.substring_index(_after_bracket(v), "]", 1))
+    reason = F.when(~shaped, F.lit("format")).when(ts.isNull(), F.lit("time")).alias("reason")
+    return lines.select("*", reason, *request_columns(ts))
+
+
+def _after_bracket(v: Column) -> Column:
+    """``time] "method page protocol" ...`` of a line."""
+    return F.substring(v, F.length(F.substring_index(v, " ", 3)) + 3, F.lit(1 << 30))
+
+
+def request_columns(ts: Column) -> list[Column]:
+    """The request columns, cut from the line ``value`` of a valid request whose time is ``ts``."""
+    v = F.col("value")
+    head = F.substring_index(v, " ", 3)                     # ip ident user
+    time_raw = F.substring_index(_after_bracket(v), "]", 1)
+    request = F.substring(_after_bracket(v), F.length(time_raw) + 4, F.lit(1 << 30))
+    parts = F.split(request, " ", 6)                        # m, p, proto", status, bytes, rest
     proto_q = F.get(parts, 2)
     bytes_txt = F.get(parts, 4)
-    ts = log_time_to_ts(time_raw)
-    return lines.select(
-        "*",
-        F.when(~shaped, F.lit("format")).when(ts.isNull(), F.lit("time")).alias("reason"),
+    return [
         F.substring_index(v, " ", 1).alias("ip"),
         F.substring_index(F.substring_index(v, " ", 2), " ", -1).alias("ident"),
         F.substring_index(head, " ", -1).alias("auth_user"),
@@ -66,7 +75,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.substring(proto_q, F.lit(1), F.length(proto_q) - 1).alias("protocol"),
         F.get(parts, 3).try_cast("int").alias("status"),
         F.when(bytes_txt != "-", bytes_txt.try_cast("bigint")).alias("bytes"),
-    )
+    ]
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
@@ -457,15 +466,23 @@ def load_text_logs(spark: SparkSession, folder: str, output: str, quarantine_dir
 
     Text lines have no id, so equal ones are separate requests. Rejected lines are written unchanged
     to a run-stamped folder. Returns the counts of both.
+
+    The files are read and checked once. Both writes take the checked lines from the executors' disks, where they
+    stay until the load ends; a lost part is read from the files again.
     """
+    from pyspark import StorageLevel
     from pyspark.sql import Observation
 
     rejected, parsed = Observation("rejected"), Observation("parsed")
-    classified = classify_lines(text_log_lines(spark, folder).withColumn("line_id", F.lit(None).cast("bigint")))
-    bad = classified.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"))
-    write_rejects(bad.observe(rejected, F.count(F.lit(1)).alias("n")), quarantine_dir)
-    good = classified.where(F.col("reason").isNull()).select(*[c for c in TABLE_COLUMNS if c != "line_id"])
-    good.observe(parsed, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").partitionBy("load_day").parquet(output)
+    checked = classify_lines(text_log_lines(spark, folder)).select("load_day", "value", "reason", "ts").persist(StorageLevel.DISK_ONLY)
+    try:
+        bad = checked.where(F.col("reason").isNotNull()).select(F.col("value").alias("line"))
+        write_rejects(bad.observe(rejected, F.count(F.lit(1)).alias("n")), quarantine_dir)
+        good = checked.where(F.col("reason").isNull()).select("load_day", *request_columns(F.col("ts")))
+        good = good.select(*[c for c in TABLE_COLUMNS if c != "line_id"])
+        good.observe(parsed, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").partitionBy("load_day").parquet(output)
+    finally:
+        checked.unpersist()
     return {"parsed": parsed.get["n"], "rejected": rejected.get["n"]}
 
 
