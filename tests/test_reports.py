@@ -68,6 +68,16 @@ def test_text_logs_are_read_once_for_table_and_rejects(spark, tmp_dir, monkeypat
         "/c": ("20240102", "::1", "-", "bob", dt.datetime(2024, 1, 2), "02/Jan/2024:00:00:00 +0800", "20240102000000", "HTTP/1.1", 200, 99)}
 
 
+def test_the_day_of_a_log_file_is_not_searched_by_pattern(spark, tmp_dir):
+    for folder in ("20240102", "day=20240103", "day="):
+        os.makedirs(f"{tmp_dir}/{folder}")
+        with open(f"{tmp_dir}/{folder}/a.log", "w", encoding="utf-8") as f:
+            f.write(folder)
+    lines = weblogs.text_log_lines(spark, tmp_dir)
+    assert {(r.load_day, r.value) for r in lines.collect()} == {("20240102", "20240102"), ("20240103", "day=20240103"), ("", "day=")}
+    assert "regexp" not in plan_of(lines).lower()
+
+
 def test_a_reply_is_parsed_once_for_its_bars(spark):
     replies = spark.createDataFrame([], schemas.HISTORY_REPLIES)
     physical = plan_of(history.replies_to_bars(replies)).split("== Physical Plan ==")[1]

access_files_hits_report: cut the day of a log file from the end of its path

Symptom: naming the day of each line took about as much CPU as reading and checking the line.
Evidence: a regular expression searched the whole file path once per line; reading 1.4 million valid lines took 33 CPU seconds with the day and 15 with the address instead. The report's second read of the files already went with the change to the shared load.
Fix: the day is cut with folder_label, as for score sheets. A test covers folders with and without equals signs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1789 -> 1078 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.92 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8946 -> 5001 s, shuffle 6.82 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 23.08 -> 17.67 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1893 -> 1212 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.92 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweb import schemas
+from tickweb.functions.text import folder_label
 from tickweb.functions.times import log_time_to_ts, time_key
 from tickweb.operators.ranking import take_ordered, top_n_per_group, with_position
 from tickweb.operators.relational import attach_scalars
@@ -457,8 +458,7 @@ def text_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The day is the directory's name, without what stands before an equals sign (``day=20240101``).
     """
-    day = F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1)
-    return spark.read.text(f"{folder.rstrip('/')}/*").select(day.alias("load_day"), "value")
+    return spark.read.text(f"{folder.rstrip('/')}/*").select(folder_label("_metadata.file_path").alias("load_day"), "value")
 
 
 def load_text_logs(spark: SparkSession, folder: str, output: str, quarantine_dir: str) -> dict:
